@@ -1,0 +1,108 @@
+"""A keyed table on plain Parquet where the latest write per row key wins.
+
+Rows are hash-bucketed by key. Applying a batch rewrites only the buckets it
+touches: the touched buckets' current rows and the batch's rows are reduced to the
+latest per key (one aggregate with map-side combine, so a hot key is reduced in
+every task before the shuffle), written under the batch's own folder, and then
+published by one manifest entry per bucket. Readers take each bucket's latest
+published folder, so a batch is applied whole or not at all, and a batch id
+already in the manifest is skipped, which makes replays and restarts harmless.
+The manifest holds one small row per (batch, bucket) and is the only thing the
+driver reads.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MANIFEST = "_manifest"
+DATA = "data"
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/{MANIFEST}/*")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
+def current_paths(spark: SparkSession, root: str, buckets: Sequence[int] | None = None) -> dict[int, str]:
+    """Latest published folder of each bucket (optionally only of the given buckets)."""
+    m = _manifest(spark, root)
+    if m is None:
+        return {}
+    m = m.where(F.col("bucket") >= 0)
+    if buckets is not None:
+        m = m.where(F.col("bucket").isin(list(buckets)))
+    latest = m.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("_l"))
+    return {r["bucket"]: r["path"] for r in latest.select("bucket", "_l.path").collect()}
+
+
+def applied(spark: SparkSession, root: str, batch_id: int) -> bool:
+    m = _manifest(spark, root)
+    return m is not None and m.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The whole table: every bucket's latest published rows."""
+    paths = list(current_paths(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by `order_by`, then by all other columns."""
+    others = [c for c in rows.columns if c != key and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others]))
+    return rows.groupBy(key).agg(best.alias("_w")).select(key, *[F.col(f"_w.{c}").alias(c)
+                                                                 for c in (*order_by, *others)])
+
+
+def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Sequence[str],
+           buckets: int = 16) -> bool:
+    """Apply one batch of rows; returns False when the batch id was already applied.
+
+    Rows with a NULL or empty key are rejected. Column order of the stored table is
+    key, the order columns, then the rest as given.
+    """
+    spark = batch.sparkSession
+    if applied(spark, root, batch_id):
+        return False
+    rows = batch.where(F.col(key).isNotNull() & (F.col(key) != ""))
+    rows = latest_per_key(rows, key, order_by)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    rows = rows.withColumn("_bucket", bucket).persist()
+    try:
+        touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
+        entries: list[tuple[int, int, str]] = []
+        if touched:
+            old_paths = current_paths(spark, root, touched)
+            schema = T.StructType([f for f in rows.schema.fields if f.name != "_bucket"])
+            combined = rows
+            if old_paths:
+                old = spark.read.schema(schema).parquet(*old_paths.values()).withColumn("_bucket", bucket)
+                combined = old.unionByName(rows)
+            merged = latest_per_key(combined.drop("_bucket"), key, order_by).withColumn("_bucket", bucket)
+            out = f"{root}/{DATA}/batch={batch_id}"
+            merged.write.mode("overwrite").partitionBy("_bucket").parquet(out)
+            entries = [(batch_id, b, f"{out}/_bucket={b}") for b in touched]
+        else:
+            entries = [(batch_id, -1, "")]
+        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .json(f"{root}/{MANIFEST}/batch={batch_id}")
+    finally:
+        rows.unpersist()
+    return True
