@@ -111,3 +111,72 @@ def keyed_store_scan(spark: SparkSession, root: str, out: str | None = None, lim
     consume_to_keyed_store(arrival_messages_stream(spark, root), base)
     return sinks.scan_keyed(spark, f"{base}/table", _stored_schema(VEHICLE_SCHEMA), limit=limit,
                             columns=VEHICLE_SCHEMA.names)
+
+
+# DuckDB statements of what the stream jobs hold at the end, over the landed tables.
+_DECODED = """
+WITH m AS (SELECT *, decode(value) AS v FROM arrival_messages),
+k AS (SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) END AS kind FROM m)
+SELECT "timestamp" AS topic_timestamp, "partition" AS topic_partition, "offset" AS topic_offset, kind,
+""" + ",\n".join(f"CASE WHEN kind = 'OBJECT' THEN json_extract_string(v, '$.{f}') END AS \"{f}\""
+                 for f in R.ARRIVAL_FIELDS) + "\nFROM k"
+
+ARRIVALS_TO_FILES_SQL = "SELECT " + ", ".join(f'"{f}"' for f in R.ARRIVAL_FIELDS) + f" FROM ({_DECODED}) d"
+
+_VEHICLE_ROWS = f"""
+SELECT concat_ws('_', "stationName", "vehicleId", "timestamp") AS rowkey, topic_timestamp, topic_partition,
+       topic_offset, "stationName" AS station, "lineName" AS line, towards, "expectedArrival" AS arrival,
+       "vehicleId" AS vehicle, "platformName" AS platform, direction, "destinationName" AS destination,
+       "timeToStation" AS time_to_station
+FROM ({_DECODED}) d
+"""
+
+_VIEW = "rowkey, station, line, towards, arrival, vehicle, platform, direction, destination, time_to_station"
+
+ARRIVALS_TO_KEYED_STORE_SQL = f"""
+SELECT {_VIEW} FROM (
+  SELECT *, row_number() OVER (PARTITION BY rowkey
+                               ORDER BY topic_timestamp DESC, topic_partition DESC, topic_offset DESC) AS rn
+  FROM ({_VEHICLE_ROWS}) r WHERE rowkey <> '') t
+WHERE rn = 1
+"""
+
+KEYED_STORE_SCAN_SQL = f"""
+SELECT {_VIEW}, (SELECT count(*) FROM ({ARRIVALS_TO_KEYED_STORE_SQL}) a) AS total_rows
+FROM ({ARRIVALS_TO_KEYED_STORE_SQL}) b ORDER BY rowkey LIMIT 20
+"""
+
+_CELLS = ", ".join(f"coalesce(\"{f}\", '') AS \"{f}\"" for f in R.CELL_FIELDS)
+
+CONSUMER_KEYED_CELLS_SQL = f"""
+SELECT rowkey, {", ".join(f'"{f}"' for f in R.CELL_FIELDS)} FROM (
+  SELECT concat_ws('_', coalesce("stationName", 'unknown'), coalesce("lineName", 'unknown'),
+                   coalesce(direction, 'unknown'), coalesce("timestamp", '{NOW}')) AS rowkey, {_CELLS},
+         row_number() OVER (PARTITION BY concat_ws('_', coalesce("stationName", 'unknown'),
+                                 coalesce("lineName", 'unknown'), coalesce(direction, 'unknown'),
+                                 coalesce("timestamp", '{NOW}'))
+                            ORDER BY topic_timestamp DESC, topic_partition DESC, topic_offset DESC) AS rn
+  FROM ({_DECODED}) d WHERE kind = 'OBJECT') t
+WHERE rn = 1
+"""
+
+RESPONSES_TO_KEYED_STORE_SQL = f"""
+WITH r AS (SELECT response_id, requested_at, body FROM arrival_responses
+           WHERE body IS NOT NULL AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+e AS (SELECT response_id, requested_at, pos, json_extract(body, '$[' || pos || ']') AS a
+      FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos FROM r) x),
+f AS (SELECT response_id, requested_at, pos,
+             json_extract_string(a, '$.stationName') AS s, json_extract_string(a, '$.lineName') AS l,
+             json_extract_string(a, '$.towards') AS tw, json_extract_string(a, '$.expectedArrival') AS ea,
+             json_extract_string(a, '$.vehicleId') AS vh, json_extract_string(a, '$.platformName') AS pl,
+             json_extract_string(a, '$.direction') AS dr, json_extract_string(a, '$.destinationName') AS ds,
+             json_extract_string(a, '$.timestamp') AS ts, json_extract_string(a, '$.timeToStation') AS tt
+      FROM e)
+SELECT rowkey, station, line, towards, arrival, vehicle, platform, direction, destination, time_to_station FROM (
+  SELECT concat_ws('_', s, vh, ts) AS rowkey, s AS station, l AS line, tw AS towards, ea AS arrival,
+         vh AS vehicle, pl AS platform, dr AS direction, ds AS destination, tt AS time_to_station,
+         row_number() OVER (PARTITION BY concat_ws('_', s, vh, ts)
+                            ORDER BY requested_at DESC, response_id DESC, pos DESC) AS rn
+  FROM f) t
+WHERE rn = 1 AND rowkey <> ''
+"""

@@ -194,3 +194,47 @@ def import_passengers_2019(spark: SparkSession, db: jdbc.Database, target: str)
 
 def import_periods_2019(spark: SparkSession, db: jdbc.Database, target: str) -> DataFrame:
     return jdbc.import_where(spark, db, "fact_passenger_entry_exit", PERIOD_2019_PREDICATE, target)
+
+
+# DuckDB statements of what the jobs return, over the landed tables.
+SHEET_TO_STAR_SQL = f"""
+SELECT 'dim_networks' AS table_name, count(*) AS record_count FROM ({M.MODEL_NETWORKS_SQL}) a
+UNION ALL SELECT 'dim_lines', count(*) FROM ({M.MODEL_LINES_SQL}) b
+UNION ALL SELECT 'dim_stations', count(*) FROM ({M.MODEL_STATIONS_SQL}) c
+UNION ALL SELECT 'dim_date', count(*) FROM range(2007, 2022) d
+UNION ALL SELECT 'fact_station_lines', count(*) FROM ({M.MODEL_STATION_LINES_SQL}) e
+UNION ALL SELECT 'fact_passenger_entry_exit', count(*) FROM ({M.MODEL_PASSENGER_FACTS_SQL}) f
+"""
+
+PARTITIONED_FACT_WRITE_SQL = """
+SELECT f.entry_exit_id, f.station_id, f.date_id, f.total_entry_exit, f.estimated_entries, f.estimated_exits,
+       f.record_type, f.data_source, f.created_at, d.year
+FROM fact_passenger_entry_exit f JOIN dim_date d ON f.date_id = d.date_id
+"""
+
+_STATION_COLUMNS = ("station_id, nlc_code, station_name, network_id, has_london_underground, has_elizabeth_line, "
+                    "has_overground, has_dlr, has_night_tube, is_active, created_at, updated_at")
+
+INCREMENTAL_MERGE_SQL = f"""
+SELECT {_STATION_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY updated_at DESC NULLS LAST, src DESC,
+           nlc_code DESC NULLS LAST, station_name DESC NULLS LAST, network_id DESC NULLS LAST,
+           has_london_underground DESC NULLS LAST, has_elizabeth_line DESC NULLS LAST,
+           has_overground DESC NULLS LAST, has_dlr DESC NULLS LAST, has_night_tube DESC NULLS LAST,
+           is_active DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+  FROM (SELECT {_STATION_COLUMNS}, 0 AS src FROM dim_stations
+        UNION ALL
+        SELECT {_STATION_COLUMNS}, 1 AS src FROM station_updates
+        WHERE updated_at >= TIMESTAMP '2025-12-01 00:00:00') u) t
+WHERE rn = 1
+"""
+
+EXPORT_VERIFIED_SQL = """
+SELECT table_name, record_count AS source_count, record_count AS landed_count, true AS matches FROM (
+  SELECT 'dim_networks' AS table_name, count(*) AS record_count FROM dim_networks
+  UNION ALL SELECT 'dim_lines', count(*) FROM dim_lines
+  UNION ALL SELECT 'dim_stations', count(*) FROM dim_stations
+  UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+  UNION ALL SELECT 'fact_station_lines', count(*) FROM fact_station_lines
+  UNION ALL SELECT 'fact_passenger_entry_exit', count(*) FROM fact_passenger_entry_exit) c
+"""
