@@ -161,3 +161,11 @@ def word_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def word_summary(spark: SparkSession, root: str) -> DataFrame:
     return T.word_summary(read_table(spark, root, "text_lines"))
+
+
+def monthly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return Q.monthly_profile(read_star(spark, root))
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_rows(read_star(spark, root).tables())
