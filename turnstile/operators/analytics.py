@@ -8,10 +8,11 @@ orderBy().limit(), which Spark runs as a distributed take-ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import round_ratio
+from turnstile.operators.common import current, named, periods, sorted_join, station_years
 from turnstile.operators.sqltext import exact_round
 from turnstile.star import Star
 
@@ -19,47 +20,12 @@ SERVICE_FLAGS = ("has_london_underground", "has_elizabeth_line", "has_overground
                  "has_night_tube")
 
 
-def _periods(star: Star, year: int | None = None, years=None, annual_only: bool = False) -> DataFrame:
-    d = star.dates.select("date_id", "year", "is_annual")
-    if annual_only:
-        d = d.where(F.col("is_annual"))
-    if year is not None:
-        d = d.where(F.col("year") == year)
-    if years is not None:
-        d = d.where(F.col("year").isin(list(years)))
-    return d.select("date_id", "year")
-
-
-def _station_years(star: Star, *aggs: Column, year=None, years=None, annual_only=False,
-                   by_year: bool = True) -> DataFrame:
-    """Fact rows joined to their period, combined per station id (and year)."""
-    keys = ["station_id", "year"] if by_year else ["station_id"]
-    joined = star.facts.join(_periods(star, year, years, annual_only), "date_id")
-    return joined.groupBy(*keys).agg(*aggs)
-
-
-def _named(df: DataFrame, star: Star) -> DataFrame:
-    """Attach station_name; unknown and NULL station ids drop out (inner join)."""
-    return df.join(star.stations.select("station_id", "station_name"), "station_id")
-
-
-def _current(links: DataFrame) -> DataFrame:
-    return links.where(F.col("effective_to").isNull())
-
-
-def _sorted_join(values: Column, counts: Column) -> Column:
-    """', '-joined values in code-point order, each repeated `counts` times; NULL when empty."""
-    pairs = F.array_sort(F.collect_list(F.struct(values.alias("v"), counts.alias("n"))))
-    flat = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
-    return F.when(F.size(flat) > 0, F.array_join(flat, ", "))
-
-
 # ---------------------------------------------------------------- top stations
 
 def top_stations(star: Star, year: int | None = 2019, n: int = 10) -> DataFrame:
     """Station names with the most passengers in a year (all periods when year is None)."""
-    per_station = _station_years(star, F.sum("total_entry_exit").alias("t"), year=year, by_year=False)
-    totals = _named(per_station, star).groupBy("station_name").agg(F.sum("t").alias("total_passengers"))
+    per_station = station_years(star, F.sum("total_entry_exit").alias("t"), year=year, by_year=False)
+    totals = named(per_station, star).groupBy("station_name").agg(F.sum("t").alias("total_passengers"))
     return totals.orderBy(F.desc("total_passengers"), F.asc("station_name")).limit(n)
 
 
@@ -87,7 +53,7 @@ LIMIT 10
 
 def top_fact_rows(star: Star, year: int = 2019, n: int = 10) -> DataFrame:
     """The largest single passenger records of a year, same-named stations kept apart."""
-    rows = _named(star.facts.join(_periods(star, year), "date_id"), star)
+    rows = named(star.facts.join(periods(star, year), "date_id"), star)
     top = rows.orderBy(F.desc("total_entry_exit"), F.asc("entry_exit_id")).limit(n)
     return top.select("station_name", F.col("total_entry_exit").alias("passengers"))
 
@@ -105,8 +71,8 @@ LIMIT 10
 
 def top_station_years(star: Star, n: int = 10) -> DataFrame:
     """The busiest (station name, year) pairs over all periods, with total and mean record."""
-    per = _station_years(star, F.sum("total_entry_exit").alias("t"), F.count(F.lit(1)).alias("c"))
-    groups = _named(per, star).groupBy("station_name", "year").agg(
+    per = station_years(star, F.sum("total_entry_exit").alias("t"), F.count(F.lit(1)).alias("c"))
+    groups = named(per, star).groupBy("station_name", "year").agg(
         F.sum("t").alias("total_passengers"), F.sum("c").alias("_c"))
     groups = groups.withColumn("avg_passengers", F.col("total_passengers").cast("double") / F.col("_c"))
     top = groups.orderBy(F.desc("total_passengers"), "station_name", "year").limit(n)
@@ -126,8 +92,8 @@ LIMIT 10
 
 
 def _year_name_totals(star: Star, annual_only: bool) -> DataFrame:
-    per = _station_years(star, F.sum("total_entry_exit").alias("t"), annual_only=annual_only)
-    return _named(per, star).groupBy("year", "station_name").agg(F.sum("t").alias("total"))
+    per = station_years(star, F.sum("total_entry_exit").alias("t"), annual_only=annual_only)
+    return named(per, star).groupBy("year", "station_name").agg(F.sum("t").alias("total"))
 
 
 def top_stations_per_year(star: Star, n: int = 10) -> DataFrame:
@@ -156,7 +122,7 @@ WHERE rank <= 10
 
 def yearly_totals(star: Star, annual_only: bool = True) -> DataFrame:
     """Total passengers per year, also in millions to two places."""
-    rows = star.facts.join(_periods(star, annual_only=annual_only), "date_id")
+    rows = star.facts.join(periods(star, annual_only=annual_only), "date_id")
     totals = rows.groupBy("year").agg(F.sum("total_entry_exit").alias("total_passengers"))
     return totals.select("year", "total_passengers",
                          round_ratio(F.col("total_passengers"), F.lit(1_000_000), 2).alias("passengers_millions")) \
@@ -179,7 +145,7 @@ def yearly_growth(star: Star, annual_only: bool = False) -> DataFrame:
     The window runs over one row per year, so its single partition is bounded by the
     number of periods, not by the fact.
     """
-    rows = star.facts.join(_periods(star, annual_only=annual_only), "date_id")
+    rows = star.facts.join(periods(star, annual_only=annual_only), "date_id")
     totals = rows.groupBy("year").agg(F.sum("total_entry_exit").alias("total_passengers"))
     prev = F.lag("total_passengers").over(Window.orderBy("year"))
     out = totals.withColumn("prev_year_passengers", prev)
@@ -206,8 +172,8 @@ def station_growth(star: Star, station: str | None = None, from_year: int | None
     The window is partitioned by station id over one row per (station, year), so each
     window partition holds at most one row per period.
     """
-    per = _station_years(star, F.sum("total_entry_exit").alias("passengers"), annual_only=annual_only)
-    rows = _named(per, star)
+    per = station_years(star, F.sum("total_entry_exit").alias("passengers"), annual_only=annual_only)
+    rows = named(per, star)
     if station is not None:
         rows = rows.where(F.col("station_name") == station)
     if from_year is not None:
@@ -244,10 +210,10 @@ def growth_between(star: Star, base: int = 2017, target: int = 2019, n: int = 20
     if combine not in ("sum", "max"):
         raise ValueError("combine must be 'sum' or 'max'")
     agg = F.sum if combine == "sum" else F.max
-    per = _station_years(star, agg("total_entry_exit").alias("v"), years=(base, target))
-    named = _named(per, star)
+    per = station_years(star, agg("total_entry_exit").alias("v"), years=(base, target))
+    by_name = named(per, star)
     b, t = f"passengers_{base}", f"passengers_{target}"
-    wide = named.groupBy("station_name").agg(
+    wide = by_name.groupBy("station_name").agg(
         agg(F.when(F.col("year") == base, F.col("v"))).alias(b),
         agg(F.when(F.col("year") == target, F.col("v"))).alias(t))
     if combine == "sum":
@@ -297,7 +263,7 @@ LIMIT 10
 
 def average_per_station(star: Star) -> DataFrame:
     """Per annual year: reporting stations, total, and total per reporting station."""
-    rows = star.facts.join(_periods(star, annual_only=True), "date_id")
+    rows = star.facts.join(periods(star, annual_only=True), "date_id")
     agg = rows.groupBy("year").agg(F.countDistinct("station_id").alias("station_count"),
                                    F.sum("total_entry_exit").alias("total_passengers"))
     return agg.withColumn("avg_per_station",
@@ -316,10 +282,10 @@ ORDER BY year
 
 def station_performance(star: Star) -> DataFrame:
     """Per station name over all periods: total, mean, peak, lowest and record count."""
-    per = _station_years(star, F.sum("total_entry_exit").alias("t"), F.count(F.lit(1)).alias("c"),
+    per = station_years(star, F.sum("total_entry_exit").alias("t"), F.count(F.lit(1)).alias("c"),
                          F.max("total_entry_exit").alias("hi"), F.min("total_entry_exit").alias("lo"),
                          by_year=False)
-    names = _named(per, star).groupBy("station_name").agg(
+    names = named(per, star).groupBy("station_name").agg(
         F.sum("t").alias("total_passengers"), F.sum("c").alias("years_recorded"),
         F.max("hi").alias("peak_year_passengers"), F.min("lo").alias("min_year_passengers"))
     names = names.withColumn("avg_annual_passengers",
@@ -347,7 +313,7 @@ FROM (SELECT s.station_name, sum(f.total_entry_exit) AS total, avg(f.total_entry
 def consistent_stations(star: Star, min_periods: int = 10, min_avg: float = 1_000_000,
                         n: int = 20) -> DataFrame:
     """Busy station names whose annual ridership varies least (population coefficient of variation)."""
-    rows = _named(star.facts.join(_periods(star, annual_only=True), "date_id"), star)
+    rows = named(star.facts.join(periods(star, annual_only=True), "date_id"), star)
     stats = rows.groupBy("station_name").agg(
         F.sum("total_entry_exit").alias("_sum"), F.count(F.lit(1)).alias("_n"),
         F.stddev_pop("total_entry_exit").alias("_sd"))
@@ -400,11 +366,11 @@ def line_roster(star: Star) -> DataFrame:
     Links are first combined per (line, station), so the list is built from one entry
     per station with its link count rather than from raw link rows.
     """
-    links = _current(star.links).join(star.lines.select("line_id", "line_name"), "line_id") \
+    links = current(star.links).join(star.lines.select("line_id", "line_name"), "line_id") \
                                 .join(star.stations.select("station_id", "station_name"), "station_id")
     per = links.groupBy("line_name", "station_id", "station_name").agg(F.count(F.lit(1)).alias("_links"))
     out = per.groupBy("line_name").agg(F.count(F.lit(1)).alias("station_count"),
-                                       _sorted_join(F.col("station_name"), F.col("_links")).alias("stations"))
+                                       sorted_join(F.col("station_name"), F.col("_links")).alias("stations"))
     return out.orderBy(F.desc("station_count"), "line_name")
 
 
@@ -422,7 +388,7 @@ GROUP BY l.line_name
 def interchange_hubs(star: Star, min_lines: int = 3, n: int = 20) -> DataFrame:
     """Station names with at least `min_lines` distinct lines on interchange links."""
     links = star.links.where(F.col("is_interchange")).select("station_id", "line_id").distinct()
-    per = _named(links, star).groupBy("station_name").agg(F.countDistinct("line_id").alias("number_of_lines"))
+    per = named(links, star).groupBy("station_name").agg(F.countDistinct("line_id").alias("number_of_lines"))
     return per.where(F.col("number_of_lines") >= min_lines) \
               .orderBy(F.desc("number_of_lines"), "station_name").limit(n)
 
@@ -442,10 +408,10 @@ def interchange_lines(star: Star) -> DataFrame:
     """Every interchange station name with its distinct line count and sorted line names."""
     links = star.links.where(F.col("is_interchange")) \
                       .join(star.lines.select("line_id", "line_name"), "line_id")
-    per = _named(links, star).groupBy("station_name", "line_id", "line_name") \
+    per = named(links, star).groupBy("station_name", "line_id", "line_name") \
                              .agg(F.count(F.lit(1)).alias("_links"))
     out = per.groupBy("station_name").agg(F.count(F.lit(1)).alias("number_of_lines"),
-                                          _sorted_join(F.col("line_name"), F.col("_links")).alias("lines"))
+                                          sorted_join(F.col("line_name"), F.col("_links")).alias("lines"))
     return out.orderBy(F.desc("number_of_lines"), "station_name")
 
 
@@ -609,7 +575,7 @@ GROUP BY n.network_name, l.line_name
 
 def passenger_series(star: Star, year: int | None = None) -> DataFrame:
     """The fact denormalised with station name and year, one row per joined record."""
-    rows = _named(star.facts.join(_periods(star, year), "date_id"), star)
+    rows = named(star.facts.join(periods(star, year), "date_id"), star)
     return rows.select("entry_exit_id", "station_id", "station_name", "year", "total_entry_exit",
                        "estimated_entries", "estimated_exits")
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.operators.analytics import SERVICE_FLAGS, _named, _sorted_join, _station_years
+from turnstile.operators.analytics import SERVICE_FLAGS
+from turnstile.operators.common import named, station_years
+from turnstile.functions.ranks import rank_desc
 from turnstile.star import Star
 
 
@@ -57,10 +59,10 @@ def annual_passenger_stats(star: Star) -> DataFrame:
     combined per (station, year) before the fan-out, so the fan-out multiplies one
     row per station-year instead of every record. Totals must not be added across lines.
     """
-    per = _station_years(star, F.sum("total_entry_exit").alias("_s"), F.count(F.lit(1)).alias("_c"),
+    per = station_years(star, F.sum("total_entry_exit").alias("_s"), F.count(F.lit(1)).alias("_c"),
                          F.max("total_entry_exit").alias("_hi"), F.min("total_entry_exit").alias("_lo"),
                          annual_only=True)
-    per = _named(per, star)
+    per = named(per, star)
     links = star.links.select("station_id", "line_id") \
                       .join(star.lines.select("line_id", "line_name"), "line_id", "left")
     fan = per.join(links.select("station_id", "line_name"), "station_id", "left")
@@ -88,9 +90,8 @@ GROUP BY d.year, s.station_name, l.line_name
 
 def busiest_stations(star: Star) -> DataFrame:
     """Annual total per (year, station name) with its rank in the year; ties share a rank."""
-    from turnstile.functions.ranks import rank_desc
-    per = _station_years(star, F.sum("total_entry_exit").alias("t"), annual_only=True)
-    totals = _named(per, star).groupBy("year", "station_name").agg(F.sum("t").alias("total_passengers"))
+    per = station_years(star, F.sum("total_entry_exit").alias("t"), annual_only=True)
+    totals = named(per, star).groupBy("year", "station_name").agg(F.sum("t").alias("total_passengers"))
     return rank_desc(totals, ["year"], "total_passengers", "rank_by_year") \
         .select("year", "station_name", "total_passengers", "rank_by_year")
 
