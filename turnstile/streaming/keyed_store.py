@@ -1,14 +1,19 @@
 """A keyed table on plain Parquet where the latest write per row key wins.
 
-Rows are hash-bucketed by key. Applying a batch rewrites only the buckets it
-touches: the touched buckets' current rows and the batch's rows are reduced to the
-latest per key (one aggregate with map-side combine, so a hot key is reduced in
-every task before the shuffle), written under the batch's own folder, and then
-published by one manifest entry per bucket. Readers take each bucket's latest
-published folder, so a batch is applied whole or not at all, and a batch id
-already in the manifest is skipped, which makes replays and restarts harmless.
-The manifest holds one small row per (batch, bucket) and is the only thing the
-driver reads.
+Merge-on-read, bucketed by key hash:
+
+- Applying a batch writes only that batch's rows, reduced to the latest per key
+  (one aggregate with map-side combine, so a hot key is reduced in every task
+  before the shuffle), as a delta folder per touched bucket. The write costs the
+  size of the batch, not of the table.
+- A bucket with more than `compact_after` deltas is compacted: its base and deltas
+  are reduced into a new base, so reads merge a bounded number of folders.
+- Every batch then publishes the table's full state (per bucket: base and deltas)
+  as one small manifest, and last a hint naming that batch. Readers follow the
+  hint and probe forward, so they never read older manifests. A batch is applied
+  whole or not at all, and a batch id whose manifest exists is skipped, which makes
+  replays and restarts harmless. One table belongs to one query checkpoint.
+- Reading reduces only buckets that have deltas; compacted buckets are read as they are.
 """
 
 from __future__ import annotations
@@ -21,46 +26,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_manifest"
-DATA = "data"
-MANIFEST_SCHEMA = T.StructType([
+HINT = "_latest"
+STATE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("bucket", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
     T.StructField("path", T.StringType()),
 ])
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
+def _state_path(root: str, batch_id: int) -> str:
+    return f"{root}/{MANIFEST}/batch={batch_id:012d}"
+
+
+def _read_state(spark: SparkSession, root: str, batch_id: int) -> list | None:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/{MANIFEST}/*")
+        return spark.read.schema(STATE_SCHEMA).json(_state_path(root, batch_id)).collect()
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if _missing(err):
             return None
         raise
 
 
-def current_paths(spark: SparkSession, root: str, buckets: Sequence[int] | None = None) -> dict[int, str]:
-    """Latest published folder of each bucket (optionally only of the given buckets)."""
-    m = _manifest(spark, root)
-    if m is None:
-        return {}
-    m = m.where(F.col("bucket") >= 0)
-    if buckets is not None:
-        m = m.where(F.col("bucket").isin(list(buckets)))
-    latest = m.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("_l"))
-    return {r["bucket"]: r["path"] for r in latest.select("bucket", "_l.path").collect()}
+def _hint(spark: SparkSession, root: str) -> int | None:
+    try:
+        row = spark.read.schema("batch_id long").json(f"{root}/{HINT}").agg(F.max("batch_id")).first()
+    except AnalysisException as err:
+        if _missing(err):
+            return None
+        raise
+    return row[0]
 
 
-def applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    m = _manifest(spark, root)
-    return m is not None and m.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def _write_hint(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(f"{root}/{HINT}")
 
 
-def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The whole table: every bucket's latest published rows."""
-    paths = list(current_paths(spark, root).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def latest_state(spark: SparkSession, root: str) -> tuple[int | None, list]:
+    """The newest published batch id and its state rows (bucket, kind, path)."""
+    last = _hint(spark, root)
+    state = _read_state(spark, root, last) if last is not None else None
+    probe = 0 if last is None else last + 1
+    while True:
+        newer = _read_state(spark, root, probe)
+        if newer is None:
+            break
+        last, state, probe = probe, newer, probe + 1
+    return last, (state or [])
+
+
+def applied(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return _read_state(spark, root, batch_id) is not None
 
 
 def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -71,38 +91,76 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFr
                                                                  for c in (*order_by, *others)])
 
 
+def _buckets(state: list) -> dict[int, dict]:
+    out: dict[int, dict] = {}
+    for r in state:
+        entry = out.setdefault(r["bucket"], {"base": None, "deltas": []})
+        if r["kind"] == "base":
+            entry["base"] = r["path"]
+        else:
+            entry["deltas"].append(r["path"])
+    return out
+
+
+def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str = "rowkey",
+               order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset")) -> DataFrame:
+    """The whole table: compacted buckets as they are, the others reduced to the latest per key."""
+    _, state = latest_state(spark, root)
+    buckets = _buckets(state)
+    clean = [b["base"] for b in buckets.values() if b["base"] and not b["deltas"]]
+    dirty = [p for b in buckets.values() if b["deltas"] for p in ([b["base"]] if b["base"] else []) + b["deltas"]]
+    parts = []
+    if clean:
+        parts.append(spark.read.schema(schema).parquet(*clean))
+    if dirty:
+        reduced = latest_per_key(spark.read.schema(schema).parquet(*dirty), key, order_by)
+        parts.append(reduced.select(*schema.names))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Sequence[str],
-           buckets: int = 16) -> bool:
+           buckets: int = 16, compact_after: int = 8) -> bool:
     """Apply one batch of rows; returns False when the batch id was already applied.
 
-    Rows with a NULL or empty key are rejected. Column order of the stored table is
-    key, the order columns, then the rest as given.
+    Rows with a NULL or empty key are rejected. Stored columns are the key, the
+    order columns, then the rest as given.
     """
     spark = batch.sparkSession
     if applied(spark, root, batch_id):
+        if (_hint(spark, root) or -1) < batch_id:
+            _write_hint(spark, root, batch_id)
         return False
-    rows = batch.where(F.col(key).isNotNull() & (F.col(key) != ""))
-    rows = latest_per_key(rows, key, order_by)
+    _, state = latest_state(spark, root)
+    table = _buckets(state)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    rows = latest_per_key(batch.where(F.col(key).isNotNull() & (F.col(key) != "")), key, order_by)
     rows = rows.withColumn("_bucket", bucket).persist()
     try:
         touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
-        entries: list[tuple[int, int, str]] = []
         if touched:
-            old_paths = current_paths(spark, root, touched)
+            delta = f"{root}/data/delta={batch_id}"
+            rows.write.mode("overwrite").partitionBy("_bucket").parquet(delta)
+            for b in touched:
+                table.setdefault(b, {"base": None, "deltas": []})["deltas"].append(f"{delta}/_bucket={b}")
+        full = [b for b in touched if len(table[b]["deltas"]) > compact_after]
+        if full:
             schema = T.StructType([f for f in rows.schema.fields if f.name != "_bucket"])
-            combined = rows
-            if old_paths:
-                old = spark.read.schema(schema).parquet(*old_paths.values()).withColumn("_bucket", bucket)
-                combined = old.unionByName(rows)
-            merged = latest_per_key(combined.drop("_bucket"), key, order_by).withColumn("_bucket", bucket)
-            out = f"{root}/{DATA}/batch={batch_id}"
-            merged.write.mode("overwrite").partitionBy("_bucket").parquet(out)
-            entries = [(batch_id, b, f"{out}/_bucket={b}") for b in touched]
-        else:
-            entries = [(batch_id, -1, "")]
-        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .json(f"{root}/{MANIFEST}/batch={batch_id}")
+            paths = [p for b in full for p in ([table[b]["base"]] if table[b]["base"] else []) + table[b]["deltas"]]
+            merged = latest_per_key(spark.read.schema(schema).parquet(*paths), key, order_by)
+            base = f"{root}/data/base={batch_id}"
+            merged.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(base)
+            for b in full:
+                table[b] = {"base": f"{base}/_bucket={b}", "deltas": []}
+        entries = [(batch_id, b, "base", t["base"]) for b, t in table.items() if t["base"]]
+        entries += [(batch_id, b, "delta", p) for b, t in table.items() for p in t["deltas"]]
+        spark.createDataFrame(entries, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .json(_state_path(root, batch_id))
+        _write_hint(spark, root, batch_id)
     finally:
         rows.unpersist()
     return True

@@ -50,10 +50,11 @@ def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def stream_upsert(stream: DataFrame, path: str, checkpoint: str, key: str = "rowkey",
                   order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset"), buckets: int = 16,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                  compact_after: int = 8, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
     """Upsert each micro-batch into the keyed table at `path`; the latest row per key wins."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed_store.upsert(batch, path, batch_id, key, order_by, buckets)
+        keyed_store.upsert(batch, path, batch_id, key, order_by, buckets, compact_after)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
@@ -83,10 +84,11 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_keyed(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None,
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, key: str = "rowkey",
+               order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset")) -> DataFrame:
     """The keyed table in row-key order (UTF-8 byte order), optionally the first `limit` rows,
     with the table's full row count on every row."""
-    table = keyed_store.read_store(spark, path, schema)
+    table = keyed_store.read_store(spark, path, schema, key, order_by)
     if columns:
         table = table.select(*columns)
     total = table.count()
