@@ -47,6 +47,7 @@ def messages(spark, values, start=0, ts=dt.datetime(2026, 3, 2, 6)):
 
 
 def test_decode_gives_all_nulls_for_anything_but_an_object(spark):
+    # Made-up messages, some deliberately broken, for the test.
     df = messages(spark, ['{"id": "x", "timeToStation": 5, "extra": 1}', "<html>503</html>", '[{"id": "y"}]',
                           '{"id": "cut', None])
     rows = R.decode_arrivals(df, keep=("offset",)).orderBy("offset").collect()
@@ -55,6 +56,7 @@ def test_decode_gives_all_nulls_for_anything_but_an_object(spark):
 
 
 def test_direction_cells_skip_junk_and_fill_defaults(spark):
+    # Made-up messages, some deliberately broken, for the test.
     df = R.topic_position(messages(spark, ['{"stationName": "A", "lineName": null, "vehicleId": "9"}',
                                            "not json", '[{"stationName": "B"}]', None]))
     rows = R.direction_keyed_cells(df, now="1772409600").collect()
