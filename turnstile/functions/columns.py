@@ -10,13 +10,20 @@ from pyspark.sql.types import DecimalType
 
 _WIDE = DecimalType(38, 0)
 
+# Unicode white space (the characters str.isspace accepts), as a regex character class:
+# tab, line feed, vertical tab, form feed, carriage return, the four information separators,
+# space, next line, no-break space, ogham space mark, the en quad to hair space range,
+# line and paragraph separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
 
 def strip_ws(col: Column) -> Column:
     """Strip leading and trailing white space, Unicode white space included.
 
     Spark's trim removes only spaces, so tabs and no-break spaces need a regex.
     """
-    return F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def yes_flag(col: Column) -> Column:
