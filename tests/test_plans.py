@@ -16,10 +16,14 @@ def test_no_python_udf_or_cartesian_product(spark, sf_dir, job):
         assert bad not in plan, bad
 
 
-def test_busiest_stations_never_windows_a_whole_year(spark, sf_dir):
+def test_busiest_stations_ranks_within_value_buckets_not_whole_years(spark, sf_dir):
     from turnstile.plans import reports
     plan = physical(reports.busiest_stations(spark, sf_dir))
-    assert "hashpartitioning(_pid" in plan
+    local = [line for line in plan.splitlines() if "Window [" in line and "sum(_c" in line]
+    assert local
+    for line in local:
+        partition_spec = line.split("windowspecdefinition(")[1].split(" DESC")[0]
+        assert "year#" in partition_spec and "_b#" in partition_spec
 
 
 def test_fact_is_combined_before_it_meets_the_stations(spark, sf_dir):
