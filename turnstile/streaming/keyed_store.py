@@ -13,7 +13,8 @@ Merge-on-read, bucketed by key hash:
   hint and probe forward, so they never read older manifests. A batch is applied
   whole or not at all, and a batch id whose manifest exists is skipped, which makes
   replays and restarts harmless. One table belongs to one query checkpoint.
-- Reading reduces only buckets that have deltas; compacted buckets are read as they are.
+- Reading reduces only buckets held in more than one folder; a base alone, or a single
+  delta (already reduced per key), is read as it is.
 """
 
 from __future__ import annotations
@@ -104,11 +105,12 @@ def _buckets(state: list) -> dict[int, dict]:
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str = "rowkey",
                order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset")) -> DataFrame:
-    """The whole table: compacted buckets as they are, the others reduced to the latest per key."""
+    """The whole table: single-folder buckets as they are, the others reduced to the latest per key."""
     _, state = latest_state(spark, root)
     buckets = _buckets(state)
-    clean = [b["base"] for b in buckets.values() if b["base"] and not b["deltas"]]
-    dirty = [p for b in buckets.values() if b["deltas"] for p in ([b["base"]] if b["base"] else []) + b["deltas"]]
+    folders = [([b["base"]] if b["base"] else []) + b["deltas"] for b in buckets.values()]
+    clean = [f[0] for f in folders if len(f) == 1]
+    dirty = [p for f in folders if len(f) > 1 for p in f]
     parts = []
     if clean:
         parts.append(spark.read.schema(schema).parquet(*clean))
