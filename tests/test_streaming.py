@@ -171,3 +171,18 @@ def test_compaction_keeps_the_latest_per_key_over_many_batches(spark, tmp_out):
     got = {tuple(r) for r in keyed_store.read_store(spark, root, everything.schema).collect()}
     want = {tuple(r) for r in keyed_store.latest_per_key(everything, "rowkey", order).collect()}
     assert got == want and len(got) == 6
+
+
+def test_arrival_latency_counts_each_message_once_and_flags_late_ones(spark):
+    base = dt.datetime(2026, 3, 2, 6)
+    rows = [
+        (_arrival("A", "1", "2026-03-02T06:00:00Z", 1).encode(), "arrivals", 0, 0, base),
+        (_arrival("A", "1", "2026-03-02T04:59:59.5Z", 1).encode(), "arrivals", 0, 1, base),
+        (_arrival("A", "1", "2026-03-02T04:59:59.5Z", 1).encode(), "arrivals", 0, 1, base),  # a replayed copy
+        (_arrival("A", "2", "2026-03-01T06:00:00Z", 1).encode(), "arrivals", 1, 0, base),
+        (_arrival("B", "1", "not a time", 1).encode(), "arrivals", 1, 1, base),
+        (b"<html>503</html>", "arrivals", 1, 2, base),  # made-up junk message for the test
+    ]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
+    got = [tuple(r) for r in R.arrival_latency(df).collect()]
+    assert got == [("A", None, 3, 2, 66.67, 86400)]

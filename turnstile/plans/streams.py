@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.operators.sqltext import exact_round
 from turnstile.session import scratch_path
 from turnstile.star import read_table
 from turnstile.streaming import arrivals as R
@@ -113,6 +114,11 @@ def keyed_store_scan(spark: SparkSession, root: str, out: str | None = None, lim
                             columns=VEHICLE_SCHEMA.names)
 
 
+def arrival_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How late arrival messages reached the landed topic, per station and line."""
+    return R.arrival_latency(read_table(spark, root, "arrival_messages"))
+
+
 # DuckDB statements of what the stream jobs hold at the end, over the landed tables.
 _DECODED = """
 WITH m AS (SELECT *, decode(value) AS v FROM arrival_messages),
@@ -180,3 +186,19 @@ SELECT rowkey, station, line, towards, arrival, vehicle, platform, direction, de
   FROM f) t
 WHERE rn = 1 AND rowkey <> ''
 """
+
+_LATE = "count(*) FILTER (WHERE delay >= 3600000000)"
+
+ARRIVAL_LATENCY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM arrival_messages),
+k AS (SELECT "timestamp" AS topic_ts, decode(value) AS v FROM m),
+o AS (SELECT topic_ts, v, CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) END AS kind FROM k),
+d AS (SELECT json_extract_string(v, '$.stationName') AS station, json_extract_string(v, '$.lineName') AS line,
+             epoch_us(topic_ts) - epoch_us(try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ)) AS delay
+      FROM o WHERE kind = 'OBJECT')
+SELECT station, line, count(*) AS messages, {_LATE} AS late_messages,
+       {exact_round(_LATE + " * 100", "count(*)", 2)} AS late_pct,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d WHERE delay IS NOT NULL
+GROUP BY station, line
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.functions import round_ratio
+
 # The 13 arrival fields kept from each service object, in message order.
 ARRIVAL_FIELDS = ("id", "stationName", "lineName", "towards", "expectedArrival", "vehicleId", "platformName",
                   "direction", "destinationName", "timestamp", "timeToStation", "currentLocation", "timeToLive")
@@ -101,3 +103,27 @@ def direction_keyed_cells(messages: DataFrame, now: str, keep: tuple[str, ...] =
     rowkey = F.concat_ws("_", _field_or("stationName", "unknown"), _field_or("lineName", "unknown"),
                          _field_or("direction", "unknown"), _field_or("timestamp", now))
     return objects.select(*keep, rowkey.alias("rowkey"), *[_field_or(f, "").alias(f) for f in CELL_FIELDS])
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def arrival_latency(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per station and line: distinct messages, how many reached the topic late, and the largest delay.
+
+    The delay is the topic timestamp minus the arrival's own timestamp. Copies of a
+    message (same topic, partition and offset) count once; messages that are not
+    JSON objects or whose own timestamp does not parse are left out.
+    """
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    decoded = decode_arrivals(topic_position(distinct), keep=("topic_timestamp",))
+    own = F.expr("try_cast(`timestamp` AS TIMESTAMP)")
+    delay = F.unix_micros(F.col("topic_timestamp").cast("timestamp")) - F.unix_micros(own)
+    rows = decoded.select("stationName", "lineName", delay.alias("_delay")).where(F.col("_delay").isNotNull())
+    per = rows.groupBy(F.col("stationName").alias("station"), F.col("lineName").alias("line")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_delay") >= late_after_seconds * 1_000_000).alias("late_messages"),
+        F.max("_delay").alias("_max"))
+    return per.select("station", "line", "messages", "late_messages",
+                      round_ratio(F.col("late_messages") * 100, F.col("messages"), 2).alias("late_pct"),
+                      F.floor(F.col("_max") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"))
