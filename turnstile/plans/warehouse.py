@@ -78,8 +78,9 @@ def export_verified(spark: SparkSession, root: str, out: str | None = None) -> D
     return jdbc.export_verified(read_star(spark, root).tables(), _out(spark, out, "export"))
 
 
-def register_star_files(spark: SparkSession, root: str, database: str) -> None:
+def register_star_files(spark: SparkSession, root: str, database: str, location: str | None = None) -> None:
     """Expose the Parquet files of the six tables as external catalog tables."""
+    catalog.create_database(spark, database, location or scratch_path(spark, f"{database}.db"))
     catalog.register_files(spark, database, {t: f"{root}/{t}.parquet" for t in TABLES})
 
 
@@ -132,9 +133,10 @@ def sample_query_report(spark: SparkSession, root: str, out: str | None = None,
     return save_reports(spark, sample_queries(star), _out(spark, out, "sample-queries"))
 
 
-def register_landed(spark: SparkSession, database: str, folders: Mapping[str, str]) -> DataFrame:
+def register_landed(spark: SparkSession, database: str, folders: Mapping[str, str],
+                    location: str | None = None) -> DataFrame:
     """Create the database if missing, replace the six external text tables, count through the catalog."""
-    catalog.create_database(spark, database)
+    catalog.create_database(spark, database, location or scratch_path(spark, f"{database}.db"))
     catalog.register_warehouse(spark, database, folders)
     return catalog.catalog_counts(spark, database, [t for t in TABLES if t in folders])
 
