@@ -16,6 +16,7 @@ from turnstile.operators import analytics as A
 from turnstile.operators import model as M
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
+from turnstile.concurrent import run_all
 from turnstile.session import scratch_path
 from turnstile.sources import catalog, files, jdbc
 from turnstile.star import TABLES, Star, read_star, read_table
@@ -35,8 +36,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def write_star(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Write each table as Parquet under `out`, replacing earlier versions; count what landed."""
     spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    run_all({name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/{name}"))
+             for name, df in tables.items()})
     return Q.row_counts({name: spark.read.parquet(f"{out}/{name}") for name in tables})
 
 
@@ -112,8 +113,8 @@ def sample_queries(star: Star) -> dict[str, DataFrame]:
 
 def save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Write each result as Parquet and return (report, path, rows) read back from storage."""
-    for name, df in reports.items():
-        files.save_result(df, f"{out}/{name}")
+    run_all({name: (lambda df=df, name=name: files.save_result(df, f"{out}/{name}"))
+             for name, df in reports.items()})
     return _union([spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path"), "rows")
                    for name in reports])
