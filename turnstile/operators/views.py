@@ -5,6 +5,8 @@ Each can also be registered as a temp view with `register_views`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,20 @@ from turnstile.functions.ranks import rank_desc
 from turnstile.star import Star
 
 
-def station_summary(star: Star) -> DataFrame:
-    """Every station with its network, flags, current line count and sorted line names.
+def station_summary(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
+    """Every station with its network, flags, line count and sorted line names.
 
-    Current links are reduced per station first (distinct line ids and the distinct
-    names of lines that exist), then joined to the stations, so no station's links
-    are ever gathered twice.
+    Counts current links (no end date), or with `as_of` the links valid on that day
+    (started on or before it and not ended before it). Links are reduced per station
+    first (distinct line ids and the distinct names of lines that exist), then joined
+    to the stations, so no station's links are ever gathered twice.
     """
-    current = star.links.where(F.col("effective_to").isNull()).select("station_id", "line_id")
+    if as_of is None:
+        valid = F.col("effective_to").isNull()
+    else:
+        day = F.lit(dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
+        valid = (F.col("effective_from") <= day) & (F.col("effective_to").isNull() | (F.col("effective_to") >= day))
+    current = star.links.where(valid).select("station_id", "line_id")
     named = current.join(star.lines.select("line_id", "line_name"), "line_id", "left")
     per = named.groupBy("station_id").agg(
         F.countDistinct("line_id").alias("number_of_lines"),
@@ -74,6 +82,11 @@ def annual_passenger_stats(star: Star) -> DataFrame:
                       "max_passengers", "min_passengers")
 
 
+STATION_SUMMARY_AS_OF_SQL = STATION_SUMMARY_SQL.replace(
+    "fl.effective_to IS NULL",
+    "fl.effective_from <= DATE '2022-06-30' AND (fl.effective_to IS NULL OR fl.effective_to >= DATE '2022-06-30')")
+
+
 ANNUAL_PASSENGER_STATS_SQL = """
 SELECT d.year, s.station_name, l.line_name, CAST(sum(f.total_entry_exit) AS BIGINT) AS total_passengers,
        avg(f.total_entry_exit) AS avg_passengers, max(f.total_entry_exit) AS max_passengers,

@@ -19,6 +19,10 @@ def station_summary(spark: SparkSession, root: str) -> DataFrame:
     return V.station_summary(read_star(spark, root))
 
 
+def station_summary_as_of(spark: SparkSession, root: str, as_of: str = "2022-06-30") -> DataFrame:
+    return V.station_summary(read_star(spark, root), as_of=as_of)
+
+
 def annual_passenger_stats(spark: SparkSession, root: str) -> DataFrame:
     return V.annual_passenger_stats(read_star(spark, root))
 
