@@ -49,6 +49,7 @@ def publish_responses(spark: SparkSession, responses: DataFrame, topic_path: str
 
 
 def arrivals_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish one keyed JSON message per arrival of each complete response; returns the topic's messages."""
     topic = _out(spark, out, "arrivals-topic")
     publish_responses(spark, read_table(spark, root, "arrival_responses"), topic)
     return topics.read_topic(spark, topic).select(F.col("key").cast("string").alias("key"),
@@ -56,6 +57,7 @@ def arrivals_publish(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def arrivals_to_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic into CSV files with headers; returns what the sink committed."""
     base = _out(spark, out, "arrivals-files")
     decoded = R.decode_arrivals(arrival_messages_stream(spark, root))
     sinks.run(sinks.stream_to_csv(decoded, f"{base}/csv", f"{base}/checkpoint"))
@@ -72,17 +74,20 @@ def consume_to_keyed_store(stream: DataFrame, base: str) -> None:
 
 
 def read_vehicle_store(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed table's rows without the topic-position columns used to order writes."""
     stored = keyed_store.read_store(spark, f"{base}/table", _stored_schema(VEHICLE_SCHEMA))
     return stored.select(*VEHICLE_SCHEMA.names)
 
 
 def arrivals_to_keyed_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic into the station-vehicle-time keyed table; returns its rows."""
     base = _out(spark, out, "arrivals-keyed")
     consume_to_keyed_store(arrival_messages_stream(spark, root), base)
     return read_vehicle_store(spark, base)
 
 
 def consumer_keyed_cells(spark: SparkSession, root: str, out: str | None = None, now: str = NOW) -> DataFrame:
+    """Stream the arrivals topic into the station-line-direction-time cells table; returns its rows."""
     base = _out(spark, out, "arrivals-cells")
     cells = R.direction_keyed_cells(R.topic_position(arrival_messages_stream(spark, root)), now)
     cells = cells.select("rowkey", *R.TOPIC_POSITION, *R.CELL_FIELDS)
@@ -93,6 +98,7 @@ def consumer_keyed_cells(spark: SparkSession, root: str, out: str | None = None,
 
 
 def responses_to_keyed_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish landed responses to a topic, then stream it into the keyed table; returns its rows."""
     base = _out(spark, out, "responses-keyed")
     publish_responses(spark, read_table(spark, root, "arrival_responses"), f"{base}/topic")
     stream = topics.read_messages(spark, format="parquet", starting="earliest", path=f"{base}/topic")
@@ -101,6 +107,7 @@ def responses_to_keyed_store(spark: SparkSession, root: str, out: str | None = N
 
 
 def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic, recording the decoded row count of every micro-batch."""
     base = _out(spark, out, "arrivals-counts")
     decoded = R.decode_arrivals(arrival_messages_stream(spark, root))
     sinks.run(sinks.batch_counts(decoded, f"{base}/counts", f"{base}/checkpoint"))
@@ -108,6 +115,7 @@ def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None)
 
 
 def keyed_store_scan(spark: SparkSession, root: str, out: str | None = None, limit: int = 20) -> DataFrame:
+    """Build the keyed table, then scan its first rows in row-key order with the total row count."""
     base = _out(spark, out, "arrivals-scan")
     consume_to_keyed_store(arrival_messages_stream(spark, root), base)
     return sinks.scan_keyed(spark, f"{base}/table", _stored_schema(VEHICLE_SCHEMA), limit=limit,

@@ -122,6 +122,7 @@ def save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out: str
 
 def ridership_report(spark: SparkSession, root: str, out: str | None = None,
                      database: str = "ridership") -> DataFrame:
+    """Load the star through the catalog and write the four ridership results as Parquet."""
     register_star_files(spark, root, database)
     star = catalog.load_star(spark, database)
     return save_reports(spark, ridership_reports(star), _out(spark, out, "ridership-report"))
@@ -129,6 +130,7 @@ def ridership_report(spark: SparkSession, root: str, out: str | None = None,
 
 def sample_query_report(spark: SparkSession, root: str, out: str | None = None,
                         database: str = "warehouse_reports") -> DataFrame:
+    """Run the ten report queries against the catalog tables in one batch and keep each result."""
     register_star_files(spark, root, database)
     star = catalog.load_star(spark, database)
     return save_reports(spark, sample_queries(star), _out(spark, out, "sample-queries"))
@@ -192,10 +194,12 @@ def star_to_database(spark: SparkSession, root: str, db: jdbc.Database) -> DataF
 
 
 def import_passengers_2019(spark: SparkSession, db: jdbc.Database, target: str) -> DataFrame:
+    """Land the database's join of 2019 facts to stations and years, split on the fact id."""
     return jdbc.import_query(spark, db, PASSENGERS_2019_QUERY, "entry_exit_id", target, splits=2)
 
 
 def import_periods_2019(spark: SparkSession, db: jdbc.Database, target: str) -> DataFrame:
+    """Land the fact rows whose period is in 2019, filtered by the database."""
     return jdbc.import_where(spark, db, "fact_passenger_entry_exit", PERIOD_2019_PREDICATE, target)
 
 
