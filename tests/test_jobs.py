@@ -62,3 +62,16 @@ def test_batch_counts_add_up_to_every_message(spark, sf_dir, tmp_out):
     rows = streams.stream_batch_counts(spark, sf_dir, out=tmp_out).collect()
     assert rows and len({r["batch_id"] for r in rows}) == len(rows) and all(r["count"] > 0 for r in rows)
     assert sum(r["count"] for r in rows) == pq.read_metadata(f"{sf_dir}/arrival_messages.parquet").num_rows
+
+
+def test_word_count_export_writes_one_ordered_csv_file_with_a_header(spark, sf_dir, tmp_out):
+    import csv
+    import glob
+    rows = warehouse.word_count_export(spark, sf_dir, out=f"{tmp_out}/wc").collect()
+    parts = glob.glob(f"{tmp_out}/wc/part-*")
+    assert len(parts) == 1
+    lines = list(csv.reader(open(parts[0], newline="", encoding="utf-8")))
+    assert lines[0] == ["word", "count"] and len(lines) == len(rows) + 1
+    assert [(w, int(c)) for w, c in lines[1:]] == [(r["word"], r["count"]) for r in rows]
+    counts = [r["count"] for r in rows]
+    assert counts == sorted(counts, reverse=True)

@@ -50,10 +50,14 @@ def sheet_to_star(spark: SparkSession, root: str, out: str | None = None, first:
 
 
 def word_count_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Word counts, most frequent first, written as one CSV file with a header."""
-    counts = T.word_counts(read_table(spark, root, "text_lines"))
+    """Word counts, most frequent first, written as one CSV file with a header.
+
+    The counts (one row per distinct word) are checkpointed once, so the file and the
+    returned rows come from one pass over the text.
+    """
+    counts = T.word_counts(read_table(spark, root, "text_lines")).checkpoint(eager=True)
     files.write_csv(counts, _out(spark, out, "word-counts"), header=True, single_file=True)
-    return counts
+    return counts.orderBy(F.desc("count"), F.asc("word"))
 
 
 def partitioned_fact_write(spark: SparkSession, root: str, database: str = "warehouse",
