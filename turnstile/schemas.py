@@ -161,3 +161,37 @@ def station_sheet_schema(first_year: int = 2007, last_year: int = 2021) -> T.Str
     fields += [T.StructField(c, STR, True) for c in STATION_SHEET_TEXT]
     fields += [T.StructField(f"en_ex_{y}", T.DoubleType(), True) for y in range(first_year, last_year + 1)]
     return T.StructType(fields)
+
+
+# Landed inputs besides the star.
+STATION_UPDATES_SCHEMA = STATIONS.schema()
+
+TEXT_LINES_SCHEMA = T.StructType([T.StructField("line_no", LONG, True), T.StructField("text", STR, True)])
+
+ARRIVAL_RESPONSES_SCHEMA = T.StructType([
+    T.StructField("response_id", LONG, True),
+    T.StructField("requested_at", TS, True),
+    T.StructField("request_path", STR, True),
+    T.StructField("http_status", INT, True),
+    T.StructField("body", STR, True),
+])
+
+# A topic's messages, with Kafka's columns.
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType(), True),
+    T.StructField("value", T.BinaryType(), True),
+    T.StructField("topic", STR, True),
+    T.StructField("partition", INT, True),
+    T.StructField("offset", LONG, True),
+    T.StructField("timestamp", TS, True),
+])
+
+# Declared read schemas by table name; tables not listed (the station sheet, whose year
+# columns are part of the input) are read with the schema stored in their files.
+READ_SCHEMAS = {
+    **{t.name: t.schema() for t in WAREHOUSE},
+    "station_updates": STATION_UPDATES_SCHEMA,
+    "text_lines": TEXT_LINES_SCHEMA,
+    "arrival_responses": ARRIVAL_RESPONSES_SCHEMA,
+    "arrival_messages": MESSAGE_SCHEMA,
+}

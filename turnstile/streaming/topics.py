@@ -13,19 +13,9 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from turnstile.functions import dense_ids
-
-MESSAGE_SCHEMA = T.StructType([
-    T.StructField("key", T.BinaryType(), True),
-    T.StructField("value", T.BinaryType(), True),
-    T.StructField("topic", T.StringType(), True),
-    T.StructField("partition", T.IntegerType(), True),
-    T.StructField("offset", T.LongType(), True),
-    T.StructField("timestamp", T.TimestampNTZType(), True),
-])
-
+from turnstile.schemas import MESSAGE_SCHEMA
 
 def _next_offset(spark: SparkSession, path: str) -> int:
     try:
