@@ -25,8 +25,10 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            returns_frame = str(sig.return_annotation) in ("DataFrame", "<class 'pyspark.sql.dataframe.DataFrame'>")
+            if (fn.__module__ == module.__name__ and list(sig.parameters)[:2] == ["spark", "root"]
+                    and returns_frame and not name.startswith("_")):
                 found[name] = fn
     return found
 
