@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from turnstile.functions import dense_ids
 from turnstile.schemas import MESSAGE_SCHEMA
 
+NEXT_OFFSET = "_next_offset"
+
+
 def _next_offset(spark: SparkSession, path: str) -> int:
+    """The offset the next message gets: recorded by the last publish, else found by one scan."""
+    try:
+        recorded = spark.read.schema("next_offset long").json(f"{path}/{NEXT_OFFSET}").first()
+        if recorded is not None:
+            return recorded[0]
+    except AnalysisException:
+        pass
     try:
         top = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
     except AnalysisException:
@@ -32,6 +42,8 @@ def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrival
     format='kafka' hands them to the Kafka sink (options carry the brokers). A
     file topic at `path` gets Kafka's columns: partition by key hash, offsets in
     `order_by` order continuing after the topic's last offset, and the publish time.
+    The next offset is recorded in a hidden folder that topic readers skip, so a
+    publish never scans the topic; a file topic has one publisher at a time.
     """
     msgs = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                      *[c for c in order_by if c not in ("key", "value")])
@@ -49,6 +61,10 @@ def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrival
                           (F.col("_seq") - 1 + start).cast("long").alias("offset"),
                           F.current_timestamp().cast("timestamp_ntz").alias("timestamp"))
     out.write.mode("append").format(format).options(**options).save(path)
+    last = spark.read.schema(MESSAGE_SCHEMA).format(format).load(path).where(F.col("offset") >= start) \
+        .agg(F.max("offset")).first()[0]
+    spark.createDataFrame([(start if last is None else last + 1,)], "next_offset long").coalesce(1) \
+        .write.mode("overwrite").json(f"{path}/{NEXT_OFFSET}")
 
 
 def read_messages(spark: SparkSession, format: str = "kafka", starting: str = "latest", topic: str = "arrivals",
