@@ -186,3 +186,9 @@ def test_arrival_latency_counts_each_message_once_and_flags_late_ones(spark):
     df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
     got = [tuple(r) for r in R.arrival_latency(df).collect()]
     assert got == [("A", None, 3, 2, 66.67, 86400)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [tuple(r) for r in R.arrival_latency(df).collect()] == got
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

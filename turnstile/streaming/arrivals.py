@@ -118,7 +118,9 @@ def arrival_latency(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SE
     distinct = messages.dropDuplicates(["topic", "partition", "offset"])
     decoded = decode_arrivals(topic_position(distinct), keep=("topic_timestamp",))
     own = F.expr("try_cast(`timestamp` AS TIMESTAMP)")
-    delay = F.unix_micros(F.col("topic_timestamp").cast("timestamp")) - F.unix_micros(own)
+    # The topic time is a zone-less UTC wall time; turn it into an instant whatever the session zone.
+    topic_time = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("topic_timestamp")).cast("timestamp")
+    delay = F.unix_micros(topic_time) - F.unix_micros(own)
     rows = decoded.select("stationName", "lineName", delay.alias("_delay")).where(F.col("_delay").isNotNull())
     per = rows.groupBy(F.col("stationName").alias("station"), F.col("lineName").alias("line")).agg(
         F.count(F.lit(1)).alias("messages"),

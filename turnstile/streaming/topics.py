@@ -59,7 +59,8 @@ def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrival
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
     out = numbered.select("key", "value", F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
                           (F.col("_seq") - 1 + start).cast("long").alias("offset"),
-                          F.current_timestamp().cast("timestamp_ntz").alias("timestamp"))
+                          F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+                          .alias("timestamp"))
     out.write.mode("append").format(format).options(**options).save(path)
     last = spark.read.schema(MESSAGE_SCHEMA).format(format).load(path).where(F.col("offset") >= start) \
         .agg(F.max("offset")).first()[0]
