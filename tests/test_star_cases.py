@@ -116,3 +116,28 @@ def test_importing_an_empty_table_lands_nothing_without_error(spark, tmp_out):
                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     jdbc.load_as_is({"empty": spark.createDataFrame([], "k long, name string")}, db)
     assert jdbc.import_table(spark, db, "empty", f"{tmp_out}/e", splits=4).count() == 0
+
+
+def test_quality_reports_find_the_planted_faults(spark, star):
+    from turnstile.operators import quality as Q
+    faulty = star.facts.unionByName(spark.createDataFrame(
+        [(9, None, 13, 5, 2, 2, "Annual", None, NOW), (10, 1, None, 0, 0, 0, "Annual", None, NOW),
+         (1, 1, 11, 100, 50, 50, "Annual", "Official Counts", NOW)], PASSENGERS.schema()))
+    stations = star.stations.unionByName(spark.createDataFrame(
+        [(4, "x" * 21, "Lonely", None, False, False, False, False, False, True, NOW, NOW)], STATIONS.schema()))
+    dirty = Star(star.networks, star.lines, stations, star.dates, star.links, faulty)
+    issues = {r["issue"]: r["count"] for r in Q.quality_issues(dirty).collect()}
+    assert issues == {"Records with zero passengers": 2, "Records with NULL station_id": 1,
+                      "Records with NULL date_id": 1, "Stations with NULL network_id": 2}
+    assert rows(Q.orphan_counts(dirty)) == [("fact_passenger_entry_exit", 2), ("fact_station_lines", 0)]
+    assert [r["station_name"] for r in Q.stations_without_facts(dirty).collect()] == ["Lonely"]
+    report = {(r["table_name"], r["rule"], r["columns"]): r["violations"]
+              for r in Q.constraint_violations(dirty).collect()}
+    assert report[("fact_passenger_entry_exit", "primary_key", "entry_exit_id")] == 2
+    assert report[("fact_passenger_entry_exit", "unique", "station_id, date_id, record_type")] == 2
+    assert report[("fact_passenger_entry_exit", "not_null", "station_id")] == 1
+    assert report[("fact_passenger_entry_exit", "foreign_key", "station_id")] == 1
+    assert report[("dim_stations", "foreign_key", "network_id")] == 1
+    assert report[("dim_stations", "max_length", "nlc_code")] == 1
+    assert report[("fact_station_lines", "foreign_key", "line_id")] == 0
+    assert len(report) == 45
