@@ -17,7 +17,7 @@ from turnstile.operators import model as M
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
 from turnstile.concurrent import run_all
-from turnstile.session import scratch_path
+from turnstile.session import ensure_checkpoint_dir, scratch_path
 from turnstile.sources import catalog, files, jdbc
 from turnstile.star import TABLES, Star, read_star, read_table
 
@@ -55,6 +55,7 @@ def word_count_export(spark: SparkSession, root: str, out: str | None = None) ->
     The counts (one row per distinct word) are checkpointed once, so the file and the
     returned rows come from one pass over the text.
     """
+    ensure_checkpoint_dir(spark)
     counts = T.word_counts(read_table(spark, root, "text_lines")).checkpoint(eager=True)
     files.write_csv(counts, _out(spark, out, "word-counts"), header=True, single_file=True)
     return counts.orderBy(F.desc("count"), F.asc("word"))

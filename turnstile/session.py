@@ -30,6 +30,16 @@ def build_session(master: str | None = None, app_name: str = "turnstile",
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make reliable checkpoints use the folder named by spark.checkpoint.dir; fail if none is named."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared, reliable folder")
+    spark.sparkContext.setCheckpointDir(configured)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
