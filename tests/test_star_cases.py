@@ -141,3 +141,22 @@ def test_quality_reports_find_the_planted_faults(spark, star):
     assert report[("dim_stations", "max_length", "nlc_code")] == 1
     assert report[("fact_station_lines", "foreign_key", "line_id")] == 0
     assert len(report) == 45
+
+
+def test_full_etl_fails_when_a_catalog_count_differs(spark, star, tmp_out, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from turnstile.plans import warehouse
+    from turnstile.sources import catalog
+    db = jdbc.Database(f"jdbc:derby:memory:etl{uuid.uuid4().hex[:8]};create=true",
+                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    jdbc.load_as_is(star.tables(), db)
+    name = f"etl{uuid.uuid4().hex[:6]}"
+    ok = warehouse.complete_etl(spark, db, f"{tmp_out}/a", name, f"{tmp_out}/r1", splits=2).collect()
+    assert all(r["matches"] for r in ok) and len(ok) == 6
+    real = catalog.catalog_counts
+    monkeypatch.setattr(catalog, "catalog_counts", lambda s, d, t: real(s, d, t).withColumn(
+        "record_count", F.when(F.col("table_name") == "dim_lines", F.col("record_count") - 1)
+        .otherwise(F.col("record_count"))))
+    with pytest.raises(RuntimeError, match="dim_lines"):
+        warehouse.complete_etl(spark, db, f"{tmp_out}/b", name, f"{tmp_out}/r2", splits=2)
