@@ -22,6 +22,7 @@ MODULES = (reports, modelling, warehouse, streams)
 
 
 def jobs() -> dict:
+    """Every job of the plans modules that takes (spark, root) and returns a DataFrame, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -34,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job, then save and print its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="turnstile", description="Run a ridership warehouse job.")
     parser.add_argument("job", choices=sorted(available))

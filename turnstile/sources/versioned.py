@@ -30,6 +30,7 @@ def manifest(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_entry(spark: SparkSession, root: str) -> dict | None:
+    """The newest published version's manifest entry, or None."""
     m = manifest(spark, root)
     if m is None:
         return None

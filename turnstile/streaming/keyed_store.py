@@ -81,6 +81,7 @@ def latest_state(spark: SparkSession, root: str) -> tuple[int | None, list]:
 
 
 def applied(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a batch id has already been published to the table."""
     return _read_state(spark, root, batch_id) is not None
 
 

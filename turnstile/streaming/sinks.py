@@ -80,6 +80,7 @@ def batch_counts(stream: DataFrame, path: str, checkpoint: str, available_now: b
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The recorded (batch_id, count) rows."""
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{path}/batch=*").select("batch_id", "count")
 
 
