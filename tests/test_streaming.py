@@ -192,3 +192,15 @@ def test_arrival_latency_counts_each_message_once_and_flags_late_ones(spark):
         assert [tuple(r) for r in R.arrival_latency(df).collect()] == got
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_scan_without_a_limit_returns_every_row_in_key_order(spark, tmp_out):
+    import pytest
+    root = f"{tmp_out}/store"
+    rows = _keyed(spark, [_arrival("B", "2", "t", 1), _arrival("A", "1", "t", 2), _arrival("Ä", "3", "t", 3)], 0,
+                  dt.datetime(2026, 3, 2, 6))
+    keyed_store.upsert(rows, root, 0, "rowkey", R.TOPIC_POSITION, buckets=2)
+    got = sinks.scan_keyed(spark, root, rows.schema, columns=["rowkey", "station"]).collect()
+    assert [r["rowkey"] for r in got] == ["A_1_t", "B_2_t", "Ä_3_t"] and {r["total_rows"] for r in got} == {3}
+    with pytest.raises(ValueError):
+        topics.read_messages(spark, format="parquet", starting="latest", path=tmp_out)
