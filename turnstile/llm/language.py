@@ -150,6 +150,14 @@ def predict(docs: DataFrame, model: LanguageModel | None, *keep: str, text_col:
     return map_texts(docs.select(*keep, F.col(text_col).cast("string").alias(source)), source, schema, start)
 
 
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    lang_col: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose language comes out as ``und``; the model is learned from ``lang_col``."""
+    model = train(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
+    predicted = predict(docs, model, *docs.columns, text_col=text_col)
+    return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Whether a document is left out of training, by a checksum of its id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1

@@ -28,9 +28,9 @@ EPOCHS = 2
 class FtrlSettings:
     """Learning rate ``alpha / (beta + sqrt(sum of squared gradients))`` per coordinate, and the two penalties."""
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 6.0
     l2: float = 0.0
 
 
