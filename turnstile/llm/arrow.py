@@ -13,15 +13,15 @@ from turnstile.llm.wordhash import slices
 
 
 def map_texts(docs: DataFrame, text_col: str, schema: T.StructType,
-              start: Callable[[], Callable[[pa.RecordBatch], Sequence]]) -> DataFrame:
-    """Map parts of ``docs`` of a few MB of text each to rows of ``schema``.
+              start: Callable[[], Callable[[pa.RecordBatch], Sequence]], part_bytes: int = 1 << 22) -> DataFrame:
+    """Map parts of ``docs`` of about ``part_bytes`` of text each to rows of ``schema``.
 
     ``start`` runs once per task and returns the function that turns a part into its columns.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of, arrow_schema = start(), to_arrow_schema(schema)
         for whole in batches:
-            for part in slices(whole, text_col):
+            for part in slices(whole, text_col, part_bytes):
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, f.type)
                            for c, f in zip(columns_of(part), arrow_schema)]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow_schema)],
