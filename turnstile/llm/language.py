@@ -154,8 +154,9 @@ def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows whose language comes out as ``und``; the model is learned from ``lang_col``."""
     model = train(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
-    predicted = predict(docs, model, *docs.columns, text_col=text_col)
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
+    predicted = predict(docs.select(row, F.col(text_col).alias("text")), model, "row")
+    return predicted.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
