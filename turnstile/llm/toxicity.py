@@ -73,16 +73,16 @@ class Ftrl:
         self.n[at] = n + gradient * gradient
 
 
-def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings(), rows: int = TRAINING_ROWS,
+def train(docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings(), rows: int = TRAINING_ROWS,
           epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on columns ``id``, ``text`` and ``label`` (0 or 1); returns the non-zero weights' places and values.
+    """Fit on ``docs`` (``id``, ``text``) and ``labels`` (``id``, ``label`` 0 or 1); returns places and values of weights.
 
-    At most ``rows`` rows are used, the first by a hash of their id. Rows without a label are left out.
-    Without any rows, all scores are 0.5.
+    At most ``rows`` labels are used, the first by a hash of their id. Null labels, and labels without a
+    document, are left out. Without any rows, all scores are 0.5.
     """
-    chosen = labelled.where(F.col("label").isNotNull()).select("id", "label").orderBy(F.xxhash64("id"), "id").limit(rows)
+    chosen = labels.where(F.col("label").isNotNull()).orderBy(F.xxhash64("id"), "id").limit(rows)
     order = F.xxhash64("id", F.lit(1))
-    sample = (labelled.select("id", "text").join(F.broadcast(chosen), "id")  # at most `rows` rows
+    sample = (docs.join(F.broadcast(chosen), "id")  # at most `rows` rows
               .repartition(1).sortWithinPartitions(order, "id").select("text", F.col("label").cast("double")))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +142,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out())
-    labelled = docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", F.col("toxic").alias("label"))
-    scored = score(docs, train(labelled), "doc_id")
+    model = train(docs.select(F.col("doc_id").alias("id"), "text"),
+                  labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")))
+    scored = score(docs, model, "doc_id")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
