@@ -135,10 +135,10 @@ def _joined(ids: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.nda
 def _candidates(texts: DataFrame, depth: int, similarity: float) -> tuple[DataFrame, float]:
     """Edges between texts that share a prefix of ``depth`` values, and the share of similar pairs they cover.
 
-    A pair of similarity s shares such a prefix in TREES * s**depth trees on average. So the pairs that
-    exist are estimated by counting every meeting with one over that number, and the pairs found by
-    counting it with one over the number of trees in which the pair really meets. The similarity is taken
-    from the signatures without the prefix that made the pair meet, which would make it look too high.
+    A pair of similarity s shares such a prefix in at least one tree with probability
+    1 - (1 - s**depth)**TREES. So every pair found stands for one over that many existing ones. A pair that
+    meets in several trees counts once in all. The similarity is taken from the signatures without the
+    prefix that made the pair meet, which would make it look too high.
     """
     prefix = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(
         tree, F.substring(F.col("signature"), tree * (2 * DEPTH) + 1, F.lit(2 * depth))))
@@ -162,8 +162,9 @@ def _candidates(texts: DataFrame, depth: int, similarity: float) -> tuple[DataFr
         counted = (alike >= similarity) & (trees > 0) & once
         expected, found = np.zeros(len(ids)), np.zeros(len(ids))
         elsewhere = np.maximum((alike * TREES * DEPTH - depth) / (TREES * DEPTH - depth), similarity)
-        expected[left] = np.where(counted, 1 / (TREES * elsewhere ** depth), 0).sum(axis=1)
-        found[left] = np.where(counted, 1 / np.maximum(trees, 1), 0).sum(axis=1)
+        once_in_all = np.where(counted, 1 / np.maximum(trees, 1), 0)
+        found[left] = once_in_all.sum(axis=1)
+        expected[left] = (once_in_all / (1 - (1 - elsewhere ** depth) ** TREES)).sum(axis=1)
         return [ids, _joined(ids, left, right, alike >= least), found, expected]
 
     compared = _compare(_in_blocks(members, F.ceil(F.col("size") / BLOCK_TEXTS)), schema, compare)
