@@ -16,8 +16,12 @@ def map_texts(docs: DataFrame, text_col: str, schema: T.StructType,
               start: Callable[[], Callable[[pa.RecordBatch], Sequence]], part_bytes: int = 1 << 22) -> DataFrame:
     """Map parts of ``docs`` of about ``part_bytes`` of text each to rows of ``schema``.
 
-    ``start`` runs once per task and returns the function that turns a part into its columns.
+    ``start`` runs once per task and returns the function that turns a part into its columns. Names in
+    ``schema`` must differ, so a column that is carried along can't have the name of a result.
     """
+    if len(set(schema.names)) < len(schema.names):
+        raise ValueError(f"the result would have two columns of one name: {schema.names}")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of, arrow_schema = start(), to_arrow_schema(schema)
         for whole in batches:
