@@ -316,7 +316,11 @@ def consistent_stations(star: Star, min_periods: int = 10, min_avg: float = 1_00
     rows = named(star.facts.join(periods(star, annual_only=True), "date_id"), star)
     stats = rows.groupBy("station_name").agg(
         F.sum("total_entry_exit").alias("_sum"), F.count(F.lit(1)).alias("_n"),
-        F.stddev_pop("total_entry_exit").alias("_sd"))
+        F.sum(F.col("total_entry_exit").cast("decimal(19,0)") * F.col("total_entry_exit").cast("decimal(19,0)")).alias("_squares"))
+    # From exact sums, so that stations with equal figures tie whatever the order of their rows.
+    total = F.col("_sum").cast("decimal(19,0)")
+    spread = F.col("_squares") * F.col("_n").cast("decimal(10,0)") - total * total
+    stats = stats.withColumn("_sd", F.sqrt(spread.cast("double")) / F.col("_n"))
     stats = stats.withColumn("_mean", F.col("_sum").cast("double") / F.col("_n"))
     stats = stats.where((F.col("_n") >= min_periods) & (F.col("_mean") > min_avg))
     stats = stats.withColumn("_cv", F.col("_sd") * 100 / F.col("_mean"))

@@ -45,7 +45,7 @@ def word_summary(df: DataFrame, column: str = "text") -> DataFrame:
     """Total and distinct words, and the most frequent word (smallest on a tie) with its count."""
     counts = words(df, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("word").alias("word")))
-    return counts.agg(F.sum("count").alias("total_words"), F.count(F.lit(1)).alias("unique_words"),
+    return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total_words"), F.count(F.lit(1)).alias("unique_words"),
                       top.alias("_top")) \
                  .select("total_words", "unique_words", F.col("_top.word").alias("top_word"),
                          (-F.col("_top.neg")).alias("top_count"))

@@ -33,7 +33,22 @@ CELL_FIELDS = ("stationName", "lineName", "towards", "expectedArrival", "platfor
 
 # A message's place in the topic, under names that do not clash with the arrival's own fields.
 TOPIC_POSITION = ("topic_timestamp", "topic_partition", "topic_offset")
-_CORRUPT = "_corrupt_record"
+_END = "end of value"
+
+
+def _complete(value: Column, schema: T.DataType, end: str) -> Column:
+    """The parsed value if the whole text is one JSON value of the schema, else NULL.
+
+    The parser stops at the end of the first value and ignores what follows. So the text is
+    parsed as the first of two elements, and only counts when the second one is found.
+    """
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(f",{end}]")), T.ArrayType(schema))
+    last = pair[1] if isinstance(schema, T.StructType) else pair[1][0]
+    return F.when((F.size(pair) == 2) & (last["id"] == _END), pair[0])
+
+
+def _object(value: Column) -> Column:
+    return _complete(value, ARRIVAL_SCHEMA, f'{{"id":"{_END}"}}')
 
 
 def topic_position(messages: DataFrame) -> DataFrame:
@@ -49,7 +64,7 @@ def explode_payloads(df: DataFrame, column: str = "body", keep: tuple[str, ...]
     become their decimal text; `pos` is the arrival's position in its array.
     """
     body = F.col(column)
-    parsed = F.from_json(body, T.ArrayType(ARRIVAL_SCHEMA))
+    parsed = _complete(body, T.ArrayType(ARRIVAL_SCHEMA), f'[{{"id":"{_END}"}}]')
     arrays = df.where(body.rlike(r"^\s*\[")).select(*keep, parsed.alias("_arr")).where(F.col("_arr").isNotNull())
     rows = arrays.select(*keep, F.posexplode("_arr").alias("pos", "_a"))
     return rows.select(*keep, "pos", *[F.col(f"_a.{f}").alias(f) for f in ARRIVAL_FIELDS])
@@ -75,7 +90,7 @@ def decode_arrivals(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     Extra fields are dropped. `keep` carries message columns such as the topic
     position used to order messages.
     """
-    data = F.from_json(_value_text(), ARRIVAL_SCHEMA)
+    data = _object(_value_text())
     return messages.select(*keep, data.alias("_d")).select(*keep, *[F.col(f"_d.{f}").alias(f)
                                                                      for f in ARRIVAL_FIELDS])
 
@@ -96,10 +111,7 @@ def direction_keyed_cells(messages: DataFrame, now: str, keep: tuple[str, ...] =
     An absent station, line or direction is 'unknown' and an absent time is `now`;
     absent cells hold ''. Different trains sharing a key overwrite each other.
     """
-    schema = T.StructType(ARRIVAL_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-    parsed = messages.select(*keep, F.from_json(_value_text(), schema, {"columnNameOfCorruptRecord": _CORRUPT})
-                             .alias("_d"))
-    objects = parsed.where(F.col("_d").isNotNull() & F.col(f"_d.{_CORRUPT}").isNull())
+    objects = messages.select(*keep, _object(_value_text()).alias("_d")).where(F.col("_d").isNotNull())
     rowkey = F.concat_ws("_", _field_or("stationName", "unknown"), _field_or("lineName", "unknown"),
                          _field_or("direction", "unknown"), _field_or("timestamp", now))
     return objects.select(*keep, rowkey.alias("rowkey"), *[_field_or(f, "").alias(f) for f in CELL_FIELDS])

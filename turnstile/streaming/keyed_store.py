@@ -11,8 +11,9 @@ Merge-on-read, bucketed by key hash:
 - Every batch then publishes the table's full state (per bucket: base and deltas)
   as one small manifest, and last a hint naming that batch. Readers follow the
   hint and probe forward, so they never read older manifests. A batch is applied
-  whole or not at all, and a batch id whose manifest exists is skipped, which makes
-  replays and restarts harmless. One table belongs to one query checkpoint.
+  whole or not at all. The manifest also names the last batch of every writer, and a
+  writer's earlier batches are skipped, which makes replays and restarts harmless.
+  Writers take turns: two must not write at the same time.
 - Reading reduces only buckets held in more than one folder; a base alone, or a single
   delta (already reduced per key), is read as it is.
 """
@@ -68,23 +69,18 @@ def _write_hint(spark: SparkSession, root: str, batch_id: int) -> None:
 
 
 def latest_state(spark: SparkSession, root: str) -> tuple[int | None, list]:
-    """The newest published batch id and its state rows (bucket, kind, path)."""
+    """The newest published version and its state rows (bucket, kind, path)."""
     last = _hint(spark, root)
     state = _read_state(spark, root, last) if last is not None else None
     probe = 0 if last is None else last + 1
     while True:
         newer = _read_state(spark, root, probe)
-        if newer is None:
+        if not newer:  # missing, or begun and never finished
             break
         last, state, probe = probe, newer, probe + 1
     return last, (state or [])
 
 
-def applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """Whether a batch id has already been published to the table."""
-    return _read_state(spark, root, batch_id) is not None
-
-
 def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by `order_by`, then by all other columns."""
     others = [c for c in rows.columns if c != key and c not in order_by]
@@ -96,6 +92,8 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFr
 def _buckets(state: list) -> dict[int, dict]:
     out: dict[int, dict] = {}
     for r in state:
+        if r["kind"] == "writer":
+            continue
         entry = out.setdefault(r["bucket"], {"base": None, "deltas": []})
         if r["kind"] == "base":
             entry["base"] = r["path"]
@@ -127,18 +125,19 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str =
 
 
 def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Sequence[str],
-           buckets: int = 16, compact_after: int = 8) -> bool:
-    """Apply one batch of rows; returns False when the batch id was already applied.
+           buckets: int = 16, compact_after: int = 8, writer: str = "") -> bool:
+    """Apply one batch of rows; returns False when the writer's batch was already applied.
 
     Rows with a NULL or empty key are rejected. Stored columns are the key, the
     order columns, then the rest as given.
     """
     spark = batch.sparkSession
-    if applied(spark, root, batch_id):
-        if (_hint(spark, root) or -1) < batch_id:
-            _write_hint(spark, root, batch_id)
+    last, state = latest_state(spark, root)
+    writers = {r["path"]: r["batch_id"] for r in state if r["kind"] == "writer"}
+    if writers.get(writer, -1) >= batch_id:
         return False
-    _, state = latest_state(spark, root)
+    writers[writer] = batch_id
+    version = 0 if last is None else last + 1
     table = _buckets(state)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     rows = latest_per_key(batch.where(F.col(key).isNotNull() & (F.col(key) != "")), key, order_by)
@@ -146,7 +145,7 @@ def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Seque
     try:
         touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
         if touched:
-            delta = f"{root}/data/delta={batch_id}"
+            delta = f"{root}/data/delta={version}"
             rows.write.mode("overwrite").partitionBy("_bucket").parquet(delta)
             for b in touched:
                 table.setdefault(b, {"base": None, "deltas": []})["deltas"].append(f"{delta}/_bucket={b}")
@@ -155,15 +154,16 @@ def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Seque
             schema = T.StructType([f for f in rows.schema.fields if f.name != "_bucket"])
             paths = [p for b in full for p in ([table[b]["base"]] if table[b]["base"] else []) + table[b]["deltas"]]
             merged = latest_per_key(spark.read.schema(schema).parquet(*paths), key, order_by)
-            base = f"{root}/data/base={batch_id}"
+            base = f"{root}/data/base={version}"
             merged.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(base)
             for b in full:
                 table[b] = {"base": f"{base}/_bucket={b}", "deltas": []}
-        entries = [(batch_id, b, "base", t["base"]) for b, t in table.items() if t["base"]]
-        entries += [(batch_id, b, "delta", p) for b, t in table.items() for p in t["deltas"]]
+        entries = [(n, -1, "writer", name) for name, n in writers.items()]
+        entries += [(version, b, "base", t["base"]) for b, t in table.items() if t["base"]]
+        entries += [(version, b, "delta", p) for b, t in table.items() for p in t["deltas"]]
         spark.createDataFrame(entries, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
-            .json(_state_path(root, batch_id))
-        _write_hint(spark, root, batch_id)
+            .json(_state_path(root, version))
+        _write_hint(spark, root, version)
     finally:
         rows.unpersist()
     return True

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from turnstile.sources.files import CSV
+from turnstile.sources.files import CSV, NULL_MARK
 from turnstile.streaming import keyed_store
 
 
+SINK_CSV = dict(CSV, nullValue=NULL_MARK)  # an empty field stays apart from NULL
+
+
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -38,23 +41,28 @@ def run(query: StreamingQuery) -> StreamingQuery:
 def stream_to_csv(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
     """Append each micro-batch to CSV files with a header; resumes from its checkpoint."""
-    writer = stream.writeStream.format("csv").outputMode("append").options(**CSV).option("header", True) \
+    writer = stream.writeStream.format("csv").outputMode("append").options(**SINK_CSV).option("header", True) \
         .option("path", path).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
 
 
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What a CSV sink has committed, read back with its header."""
-    return spark.read.schema(schema).options(**CSV).option("header", True).option("multiLine", True).csv(path)
+    return spark.read.schema(schema).options(**SINK_CSV).option("header", True).option("multiLine", True).csv(path)
 
 
 def stream_upsert(stream: DataFrame, path: str, checkpoint: str, key: str = "rowkey",
                   order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset"), buckets: int = 16,
                   compact_after: int = 8, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into the keyed table at `path`; the latest row per key wins."""
+    """Upsert each micro-batch into the keyed table at `path`; the latest row per key wins.
+
+    Batches are numbered per checkpoint, so a query with a new checkpoint adds to the table.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed_store.upsert(batch, path, batch_id, key, order_by, buckets, compact_after)
+        # the id that Spark gave the query when it made the checkpoint; restarts keep it
+        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        keyed_store.upsert(batch, path, batch_id, key, order_by, buckets, compact_after, query_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
