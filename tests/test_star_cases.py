@@ -160,3 +160,28 @@ def test_full_etl_fails_when_a_catalog_count_differs(spark, star, tmp_out, monke
         .otherwise(F.col("record_count"))))
     with pytest.raises(RuntimeError, match="dim_lines"):
         warehouse.complete_etl(spark, db, f"{tmp_out}/b", name, f"{tmp_out}/r2", splits=2)
+
+
+def test_views_row_by_row(star):
+    """Worked out by hand: a station's records count once per link, expired links too."""
+    third = 650 / 3
+    assert rows(V.annual_passenger_stats(star)) == [
+        (2017, "Twin", "Night Owl", 100, 100.0, 100, 100), (2017, "Twin", "Outer Circle", 200, 200 / 3, 100, 0),
+        (2018, "Solo", None, 1, 1.0, 1, 1), (2019, "Solo", None, 3, 3.0, 3, 3),
+        (2019, "Twin", "Night Owl", 300, 300.0, 300, 300), (2019, "Twin", "Outer Circle", 650, third, 300, 50)]
+    assert rows(V.busiest_stations(star)) == [
+        (2017, "Twin", 100, 1), (2018, "Solo", 1, 1), (2019, "Solo", 3, 2), (2019, "Twin", 350, 1)]
+    assert rows(V.line_stats(star)) == [
+        ("Night Owl", "#Gray", 1, 1, 1), ("Outer Circle", "#FFD300", 2, 1, 1), ("Unused Line", "#Gray", 0, 0, 0)]
+
+
+@pytest.mark.parametrize("as_of", [None, "2022-06-30"])
+def test_station_summary_row_by_row(star, as_of):
+    found = {r["station_id"]: r for r in V.station_summary(star, as_of).collect()}
+    assert [(found[k]["network_name"], found[k]["number_of_lines"], found[k]["lines_served"]) for k in (1, 2, 3)] == [
+        ("Varrow Underground", 2, "Night Owl, Outer Circle"), (None, 1, "Outer Circle"), (None, 0, None)]
+
+
+def test_hubs_need_distinct_lines(star):
+    assert rows(A.interchange_hubs(star)) == []
+    assert rows(A.interchange_hubs(star, min_lines=2)) == [("Twin", 2)]
