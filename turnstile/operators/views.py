@@ -1,6 +1,7 @@
-"""The warehouse's four standing views, as DataFrame functions.
+"""The warehouse's four standing views, as DataFrame functions and as catalog views.
 
-Each can also be registered as a temp view with `register_views`.
+A catalog view lasts and is open to every session, so it has to be stated in SQL. The statements combine
+records per station first and rank within bands of similar totals, as the functions do.
 """
 
 from __future__ import annotations
@@ -89,11 +90,69 @@ def line_stats(star: Star) -> DataFrame:
     return star.lines.select("line_name", "line_color").distinct().join(used, same, "left").drop("_name", "_color").fillna(0)
 
 
-def register_views(star: Star) -> None:
-    """Register the six tables and the four views as temp views under their names."""
-    for name, df in star.tables().items():
-        df.createOrReplaceTempView(name)
-    station_summary(star).createOrReplaceTempView("v_station_summary")
-    annual_passenger_stats(star).createOrReplaceTempView("v_annual_passenger_stats")
-    busiest_stations(star).createOrReplaceTempView("v_busiest_stations")
-    line_stats(star).createOrReplaceTempView("v_line_stats")
+_STATION_YEARS = """
+  SELECT f.station_id, d.year, sum(f.total_entry_exit) AS total, count(*) AS records,
+         max(f.total_entry_exit) AS highest, min(f.total_entry_exit) AS lowest
+  FROM {db}.fact_passenger_entry_exit f JOIN {db}.dim_date d ON d.date_id = f.date_id AND d.is_annual
+  GROUP BY f.station_id, d.year
+"""
+
+CATALOG_VIEWS = {
+    "vw_station_summary": """
+WITH served AS (
+  SELECT link.station_id, count(DISTINCT link.line_id) AS lines, array_sort(collect_set(line.line_name)) AS names
+  FROM {db}.fact_station_lines link LEFT JOIN {db}.dim_lines line ON line.line_id = link.line_id
+  WHERE link.effective_to IS NULL
+  GROUP BY link.station_id)
+SELECT station_id, station_name, nlc_code, network_name, network_type, has_london_underground, has_elizabeth_line,
+       has_overground, has_dlr, has_night_tube, is_active, coalesce(lines, 0) AS number_of_lines,
+       CASE WHEN size(names) > 0 THEN array_join(names, ', ') END AS lines_served
+FROM {db}.dim_stations
+LEFT JOIN (SELECT network_id, network_name, network_type FROM {db}.dim_networks) USING (network_id)
+LEFT JOIN served USING (station_id)
+""",
+    "vw_annual_passenger_stats": f"""
+WITH station_years AS ({_STATION_YEARS}),
+served AS (
+  SELECT link.station_id, line.line_name
+  FROM {{db}}.fact_station_lines link LEFT JOIN {{db}}.dim_lines line ON line.line_id = link.line_id)
+SELECT year, station_name, line_name, sum(total) AS total_passengers,
+       CAST(sum(total) AS DOUBLE) / sum(records) AS avg_passengers,
+       max(highest) AS max_passengers, min(lowest) AS min_passengers
+FROM station_years
+JOIN (SELECT station_id, station_name FROM {{db}}.dim_stations) USING (station_id)
+LEFT JOIN served USING (station_id)
+GROUP BY year, station_name, line_name
+""",
+    "vw_busiest_stations": f"""
+WITH station_years AS ({_STATION_YEARS}),
+totals AS (
+  SELECT year, station_name, sum(total) AS total
+  FROM station_years JOIN (SELECT station_id, station_name FROM {{db}}.dim_stations) USING (station_id)
+  GROUP BY year, station_name),
+ties AS (
+  SELECT year, total, count(*) AS names, floor(16 * log2(abs(total) + 1)) * sign(total) AS band
+  FROM totals GROUP BY year, total),
+bands AS (
+  SELECT year, band, sum(sum(names)) OVER (PARTITION BY year ORDER BY band DESC) - sum(names) AS above
+  FROM ties GROUP BY year, band),
+ranks AS (
+  SELECT year, total, above + 1 + sum(names) OVER (PARTITION BY year, band ORDER BY total DESC) - names AS place
+  FROM ties JOIN bands USING (year, band))
+SELECT year, station_name, total AS total_passengers, CAST(place AS INT) AS rank_by_year
+FROM totals JOIN ranks USING (year, total)
+""",
+    "vw_line_stats": """
+WITH used AS (
+  SELECT line_name AS name, line_color AS color, count(DISTINCT station_id) AS stations,
+         count(DISTINCT station_id) FILTER (WHERE has_night_tube) AS night,
+         count(DISTINCT station_id) FILTER (WHERE is_interchange) AS interchange
+  FROM {db}.fact_station_lines JOIN (SELECT line_id, line_name, line_color FROM {db}.dim_lines) USING (line_id)
+  LEFT JOIN (SELECT station_id, has_night_tube FROM {db}.dim_stations) USING (station_id)
+  GROUP BY line_name, line_color)
+SELECT line_name, line_color, coalesce(stations, 0) AS number_of_stations, coalesce(night, 0) AS night_tube_stations,
+       coalesce(interchange, 0) AS interchange_stations
+FROM (SELECT DISTINCT line_name, line_color FROM {db}.dim_lines)
+LEFT JOIN used ON name <=> line_name AND color <=> line_color
+""",
+}

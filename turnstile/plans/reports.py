@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import analytics as A
+from turnstile.operators import forecast, history
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
 from turnstile.operators import views as V
@@ -213,3 +214,13 @@ def monthly_profile(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per table: rows repeated in every column and their extra copies."""
     return Q.duplicate_rows(read_star(spark, root).tables())
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each station with the time it was valid."""
+    return history.station_history(read_table(spark, root, "dim_stations"), read_table(spark, root, "station_updates"))
+
+
+def ridership_forecast(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
+    """Each station's expected passengers of `year`, from earlier years only, beside the recorded figure."""
+    return forecast.ridership_forecast(read_star(spark, root), year)

@@ -23,6 +23,9 @@ CELLS_SCHEMA = T.StructType([T.StructField("rowkey", T.StringType())]
                             + [T.StructField(c, T.StringType()) for c in R.CELL_FIELDS])
 ORDER_SCHEMA = [T.StructField("topic_timestamp", T.TimestampNTZType()),
                 T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType())]
+CALLS_SCHEMA = T.StructType([T.StructField("call", T.StringType()), *ORDER_SCHEMA,
+                             *[T.StructField(c, T.StringType()) for c in ("station", "line", "platform")],
+                             T.StructField("expected", T.LongType())])
 NOW = "1772409600"
 
 
@@ -122,6 +125,38 @@ def keyed_store_scan(spark: SparkSession, root: str, out: str | None = None, lim
                             columns=VEHICLE_SCHEMA.names)
 
 
+def platform_service(stream: DataFrame, base: str) -> DataFrame:
+    """Keep the latest word on every train in a table under `base`; returns trains per platform and hour."""
+    decoded = R.decode_arrivals(R.topic_position(stream), keep=R.TOPIC_POSITION)
+    sinks.run(sinks.stream_upsert(R.platform_calls(decoded), f"{base}/table", f"{base}/checkpoint", key="call",
+                                  order_by=R.TOPIC_POSITION))
+    calls = keyed_store.read_store(stream.sparkSession, f"{base}/table", CALLS_SCHEMA, "call", R.TOPIC_POSITION)
+    return R.service_frequency(calls)
+
+
+def service_frequency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic; returns how many trains each platform gets per hour and how far apart."""
+    return platform_service(arrival_messages_stream(spark, root), _out(spark, out, "platform-calls"))
+
+
+def key_replacements(stream: DataFrame, base: str) -> DataFrame:
+    """Log which message wrote which row key under `base`; returns how many messages replaced each key's first one.
+
+    The log keeps every message's place in the topic, so copies and replays of a message count once.
+    """
+    place = ("topic", *R.TOPIC_POSITION[1:])
+    decoded = R.decode_arrivals(R.topic_position(stream), keep=place)
+    rows = R.vehicle_keyed_rows(decoded, keep=place).where("rowkey <> ''").select("rowkey", *place)
+    sinks.run(sinks.stream_to_parquet(rows, f"{base}/log", f"{base}/checkpoint"))
+    return stream.sparkSession.read.schema(rows.schema).parquet(f"{base}/log").distinct().groupBy("rowkey") \
+        .agg((F.count(F.lit(1)) - 1).alias("replacements"))
+
+
+def keyed_store_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic; returns how often each row key of the keyed table was replaced."""
+    return key_replacements(arrival_messages_stream(spark, root), _out(spark, out, "arrivals-history"))
+
+
 def arrival_latency(spark: SparkSession, root: str) -> DataFrame:
     """How late arrival messages reached the landed topic, per station and line."""
     return R.arrival_latency(read_table(spark, root, "arrival_messages"))

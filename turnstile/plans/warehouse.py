@@ -7,6 +7,7 @@ read back from storage, or the rows it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from turnstile.operators import analytics as A
 from turnstile.operators import model as M
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
+from turnstile.operators import views as V
+from turnstile.operators.quarantine import BROKEN_RULE, quarantine, quarantine_counts
 from turnstile.concurrent import run_all
+from turnstile.schemas import BY_NAME, WAREHOUSE
 from turnstile.session import ensure_checkpoint_dir, scratch_path
 from turnstile.sources import catalog, files, jdbc
 from turnstile.star import TABLES, Star, read_star, read_table
@@ -141,6 +145,25 @@ def sample_query_report(spark: SparkSession, root: str, out: str | None = None,
     return save_reports(spark, sample_queries(star), _out(spark, out, "sample-queries"))
 
 
+def warehouse_views(spark: SparkSession, root: str, database: str = "warehouse_views") -> DataFrame:
+    """Publish the four standing views beside the six catalog tables; returns their row counts, read by name."""
+    register_star_files(spark, root, database)
+    catalog.create_views(spark, database, V.CATALOG_VIEWS)
+    return catalog.catalog_counts(spark, database, tuple(V.CATALOG_VIEWS)).select(
+        F.col("table_name").alias("view_name"), F.col("record_count").alias("row_count"))
+
+
+def warehouse_statistics(spark: SparkSession, root: str, database: str = "warehouse_statistics") -> DataFrame:
+    """Refresh the planner's statistics of the six catalog tables; returns them per column."""
+    register_star_files(spark, root, database)
+    return catalog.refresh_statistics(spark, database)
+
+
+def warehouse_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each table split into rows that satisfy the database rules and rows that don't; returns the counts."""
+    return quarantine_counts(quarantine(read_star(spark, root).tables(), _out(spark, out, "quarantine")))
+
+
 def register_landed(spark: SparkSession, database: str, folders: Mapping[str, str],
                     location: str | None = None) -> DataFrame:
     """Create the database if missing, replace the six external text tables, count through the catalog."""
@@ -198,6 +221,24 @@ def star_to_database(spark: SparkSession, root: str, db: jdbc.Database) -> DataF
     return jdbc.load_jdbc(read_star(spark, root).tables(), db)
 
 
+def sheet_to_database(spark: SparkSession, root: str, db: jdbc.Database, out: str | None = None) -> DataFrame:
+    """Model the station sheet, set aside rows that break a database rule, and load and index the others.
+
+    Returns per table the rows modelled, loaded and quarantined; the latter stay under `out`.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    modelled = M.build_star(read_table(spark, root, "station_sheet"))
+    tables = {name: M.apply_defaults(df, BY_NAME[name], now) for name, df in modelled.items()}
+    written = quarantine(tables, _out(spark, out, "sheet-to-database"))
+    jdbc.create_tables(spark, db)
+    loaded = [(s.name, jdbc.load_table(written[s.name].where("accepted").drop("accepted", BROKEN_RULE), db, s))
+              for s in WAREHOUSE]
+    jdbc.create_indexes(spark, db)
+    counts = quarantine_counts(written).withColumnRenamed("source_count", "modelled_count")
+    return counts.join(spark.createDataFrame(loaded, "table_name string, loaded_count bigint"), "table_name") \
+        .select("table_name", "modelled_count", "loaded_count", "quarantined_count")
+
+
 def import_passengers_2019(spark: SparkSession, db: jdbc.Database, target: str) -> DataFrame:
     """Land the database's join of 2019 facts to stations and years, split on the fact id."""
     return jdbc.import_query(spark, db, PASSENGERS_2019_QUERY, "entry_exit_id", target, splits=2)

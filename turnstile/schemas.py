@@ -29,6 +29,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     # (child columns, parent table, parent columns)
     foreign_keys: tuple[tuple[tuple[str, ...], str, tuple[str, ...]], ...] = ()
+    indexes: tuple[tuple[str, ...], ...] = ()
     comment: str = ""
 
     @property
@@ -45,9 +46,6 @@ class TableSpec:
         cols = [c for c in self.columns if audit or c.name not in AUDIT_COLUMNS]
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in cols])
 
-    def ddl(self, audit: bool = True) -> str:
-        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema(audit).fields)
-
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
 
@@ -76,6 +74,7 @@ LINES = TableSpec(
      Column("updated_at", TS, default="now")),
     primary_key=("line_id",),
     unique=(("line_name",),),
+    indexes=(("line_name",),),
     comment="Lines with their colour and night service flag",
 )
 
@@ -95,6 +94,7 @@ STATIONS = TableSpec(
      Column("updated_at", TS, default="now")),
     primary_key=("station_id",),
     foreign_keys=((("network_id",), "dim_networks", ("network_id",)),),
+    indexes=(("network_id",), ("station_name",)),
     comment="Stations with their network and five service flags",
 )
 
@@ -110,6 +110,7 @@ DATES = TableSpec(
      Column("period_end", DATE, True),
      Column("created_at", TS, default="now")),
     primary_key=("date_id",),
+    indexes=(("year",),),
     comment="Reporting periods, annual and monthly",
 )
 
@@ -126,6 +127,7 @@ STATION_LINES = TableSpec(
     unique=(("station_id", "line_id", "effective_from"),),
     foreign_keys=((("station_id",), "dim_stations", ("station_id",)),
                   (("line_id",), "dim_lines", ("line_id",))),
+    indexes=(("station_id",), ("line_id",), ("effective_from", "effective_to")),
     comment="Station to line links with validity dates; NULL effective_to is current",
 )
 
@@ -144,6 +146,7 @@ PASSENGERS = TableSpec(
     unique=(("station_id", "date_id", "record_type"),),
     foreign_keys=((("station_id",), "dim_stations", ("station_id",)),
                   (("date_id",), "dim_date", ("date_id",))),
+    indexes=(("station_id",), ("date_id",), ("station_id", "date_id"), ("date_id", "station_id")),
     comment="Entries plus exits per station and period",
 )
 

@@ -59,8 +59,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/turnstile/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

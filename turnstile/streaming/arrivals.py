@@ -141,3 +141,25 @@ def arrival_latency(messages: DataFrame, late_after_seconds: int = LATE_AFTER_SE
     return per.select("station", "line", "messages", "late_messages",
                       round_ratio(F.col("late_messages") * 100, F.col("messages"), 2).alias("late_pct"),
                       F.floor(F.col("_max") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"))
+
+
+def platform_calls(arrivals: DataFrame, keep: tuple[str, ...] = TOPIC_POSITION) -> DataFrame:
+    """Trains expected at a platform: `call` (the arrival's id), station, line, platform and `expected` in epoch seconds.
+
+    Rows without an id, station, line, platform or a valid expected time are left out.
+    """
+    written = F.col("expectedArrival").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
+    expected = F.when(written, F.unix_seconds(F.expr("try_cast(expectedArrival AS TIMESTAMP)")))
+    calls = arrivals.select(F.concat(F.lit("call "), F.col("id")).alias("call"), *keep, F.col("stationName").alias("station"),
+                            F.col("lineName").alias("line"), F.col("platformName").alias("platform"), expected.alias("expected"))
+    return calls.dropna(subset=["call", "station", "line", "platform", "expected"])
+
+
+def service_frequency(calls: DataFrame) -> DataFrame:
+    """Per UTC hour and platform: the number of trains and the mean seconds between them, NULL for a single one."""
+    hour = F.floor(F.col("expected") / 3600).cast("int")
+    per = calls.groupBy(hour.alias("_hour"), "station", "line", "platform").agg(
+        F.count(F.lit(1)).alias("trains"), (F.max("expected") - F.min("expected")).cast("double").alias("_span"))
+    return per.select(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, _hour)").alias("service_hour"),
+                      "station", "line", "platform", "trains",
+                      F.when(F.col("trains") > 1, F.col("_span") / (F.col("trains") - 1)).alias("average_gap_seconds"))

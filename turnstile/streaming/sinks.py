@@ -46,6 +46,14 @@ def stream_to_csv(stream: DataFrame, path: str, checkpoint: str, available_now:
     return _start(writer, available_now, processing_time)
 
 
+def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Append each micro-batch to Parquet files; resumes from its checkpoint."""
+    writer = stream.writeStream.format("parquet").outputMode("append") \
+        .option("path", path).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time)
+
+
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What a CSV sink has committed, read back with its header."""
     return spark.read.schema(schema).options(**SINK_CSV).option("header", True).option("multiLine", True).csv(path)
