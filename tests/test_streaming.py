@@ -173,6 +173,37 @@ def test_compaction_keeps_the_latest_per_key_over_many_batches(spark, tmp_out):
     assert got == want and len(got) == 6
 
 
+def test_small_batches_do_not_rewrite_a_large_base(spark, tmp_out):
+    root = f"{tmp_out}/store"
+    order = R.TOPIC_POSITION
+    when = dt.datetime(2026, 3, 2, 6)
+
+    def bases():
+        return {r["path"] for r in keyed_store.latest_state(spark, root)[1] if r["kind"] == "base"}
+
+    seen = []
+    for batch in range(8):
+        values = [_arrival("A", str(v), "t", batch) for v in range(100 if batch < 2 else 1)]
+        rows = _keyed(spark, values, batch * 100, when + dt.timedelta(minutes=batch))
+        keyed_store.upsert(rows, root, batch, "rowkey", order, buckets=1, compact_after=1)
+        seen.append(bases())
+    assert seen[0] == set() and len(seen[1]) == 1 and all(s == seen[1] for s in seen[1:])
+    _, state = keyed_store.latest_state(spark, root)
+    assert sum(r["kind"] == "delta" for r in state) == 1
+    stored = keyed_store.read_store(spark, root, rows.schema)
+    assert stored.count() == 100 and stored.where(F.col("topic_offset") >= 700).count() == 1
+
+
+def test_kafka_gets_each_keys_messages_from_one_task_in_order(spark):
+    rows = [(k, f"{k}{n}", n) for n in range(20) for k in ("a", "b", None)]
+    frame = spark.createDataFrame(rows, "key string, value string, n int").repartition(5, "n")
+    sent = topics.in_key_order(frame, ["n"]).withColumn("task", F.spark_partition_id()).collect()
+    for key in "ab":
+        mine = [r for r in sent if r["key"] == key]
+        assert len({r["task"] for r in mine}) == 1 and [r["n"] for r in mine] == list(range(20))
+    assert len(sent) == len(rows)
+
+
 def test_arrival_latency_counts_each_message_once_and_flags_late_ones(spark):
     base = dt.datetime(2026, 3, 2, 6)
     rows = [

@@ -6,8 +6,9 @@ Merge-on-read, bucketed by key hash:
   (one aggregate with map-side combine, so a hot key is reduced in every task
   before the shuffle), as a delta folder per touched bucket. The write costs the
   size of the batch, not of the table.
-- A bucket with more than `compact_after` deltas is compacted: its base and deltas
-  are reduced into a new base, so reads merge a bounded number of folders.
+- A bucket with more than `compact_after` deltas is compacted, so reads merge a bounded number of
+  folders: the deltas become one delta, or a new base together with the old one once they hold at
+  least half as many rows. So small batches never rewrite a large base.
 - Every batch then publishes the table's full state (per bucket: base and deltas)
   as one small manifest, and last a hint naming that batch. Readers follow the
   hint and probe forward, so they never read older manifests. A batch is applied
@@ -34,6 +35,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType()),
     T.StructField("kind", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
 ])
 
 
@@ -90,15 +92,11 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFr
 
 
 def _buckets(state: list) -> dict[int, dict]:
+    """Per bucket its `base` and `deltas`, each a dict from folder to rows (as written)."""
     out: dict[int, dict] = {}
     for r in state:
-        if r["kind"] == "writer":
-            continue
-        entry = out.setdefault(r["bucket"], {"base": None, "deltas": []})
-        if r["kind"] == "base":
-            entry["base"] = r["path"]
-        else:
-            entry["deltas"].append(r["path"])
+        if r["kind"] != "writer":
+            out.setdefault(r["bucket"], {"base": {}, "delta": {}})[r["kind"]][r["path"]] = r["rows"] or 0
     return out
 
 
@@ -107,7 +105,7 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str =
     """The whole table: single-folder buckets as they are, the others reduced to the latest per key."""
     _, state = latest_state(spark, root)
     buckets = _buckets(state)
-    folders = [([b["base"]] if b["base"] else []) + b["deltas"] for b in buckets.values()]
+    folders = [[*b["base"], *b["delta"]] for b in buckets.values()]
     clean = [f[0] for f in folders if len(f) == 1]
     dirty = [p for f in folders if len(f) > 1 for p in f]
     parts = []
@@ -143,24 +141,28 @@ def upsert(batch: DataFrame, root: str, batch_id: int, key: str, order_by: Seque
     rows = latest_per_key(batch.where(F.col(key).isNotNull() & (F.col(key) != "")), key, order_by)
     rows = rows.withColumn("_bucket", bucket).persist()
     try:
-        touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
+        touched = {r["_bucket"]: r["count"] for r in rows.groupBy("_bucket").count().collect()}
         if touched:
             delta = f"{root}/data/delta={version}"
             rows.write.mode("overwrite").partitionBy("_bucket").parquet(delta)
-            for b in touched:
-                table.setdefault(b, {"base": None, "deltas": []})["deltas"].append(f"{delta}/_bucket={b}")
-        full = [b for b in touched if len(table[b]["deltas"]) > compact_after]
-        if full:
-            schema = T.StructType([f for f in rows.schema.fields if f.name != "_bucket"])
-            paths = [p for b in full for p in ([table[b]["base"]] if table[b]["base"] else []) + table[b]["deltas"]]
+            for b, n in touched.items():
+                table.setdefault(b, {"base": {}, "delta": {}})["delta"][f"{delta}/_bucket={b}"] = n
+        schema = T.StructType([f for f in rows.schema.fields if f.name != "_bucket"])
+        full = [b for b in touched if len(table[b]["delta"]) > compact_after]
+        whole = {b for b in full if 2 * sum(table[b]["delta"].values()) >= sum(table[b]["base"].values())}
+        for kind, chosen in (("base", whole), ("delta", set(full) - whole)):
+            if not chosen:
+                continue
+            paths = [p for b in chosen for p in (*(table[b]["base"] if kind == "base" else ()), *table[b]["delta"])]
             merged = latest_per_key(spark.read.schema(schema).parquet(*paths), key, order_by)
-            base = f"{root}/data/base={version}"
-            merged.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(base)
-            for b in full:
-                table[b] = {"base": f"{base}/_bucket={b}", "deltas": []}
-        entries = [(n, -1, "writer", name) for name, n in writers.items()]
-        entries += [(version, b, "base", t["base"]) for b, t in table.items() if t["base"]]
-        entries += [(version, b, "delta", p) for b, t in table.items() for p in t["deltas"]]
+            folder = f"{root}/data/merged_{kind}={version}"
+            merged.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+            sizes = spark.read.parquet(folder).groupBy("_bucket").count().collect()
+            for b, n in sizes:
+                table[b] = {"base": table[b]["base"], "delta": {}} | {kind: {f"{folder}/_bucket={b}": n}}
+        entries = [(n, -1, "writer", name, None) for name, n in writers.items()]
+        entries += [(version, b, kind, path, n) for b, t in table.items() for kind in ("base", "delta")
+                    for path, n in t[kind].items()]
         spark.createDataFrame(entries, STATE_SCHEMA).coalesce(1).write.mode("overwrite") \
             .json(_state_path(root, version))
         _write_hint(spark, root, version)

@@ -35,11 +35,19 @@ def _next_offset(spark: SparkSession, path: str) -> int:
     return 0 if top is None else top + 1
 
 
+def in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Give all messages of a key to one task, in order, since Kafka keeps the order in which a producer sends a key.
+
+    Messages without a key have no order in Kafka and are spread by value.
+    """
+    return messages.repartition(F.coalesce("key", "value")).sortWithinPartitions(*order_by) if order_by else messages
+
+
 def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrivals", path: str | None = None,
                      order_by: Sequence[str] = (), partitions: int = 1, **options) -> None:
     """Write (key, value) messages to a topic.
 
-    format='kafka' hands them to the Kafka sink (options carry the brokers). A
+    format='kafka' hands them to the Kafka sink (options carry the brokers), each key's in `order_by` order. A
     file topic at `path` gets Kafka's columns: partition by key hash, offsets in
     `order_by` order continuing after the topic's last offset, and the publish time.
     The next offset is recorded in a hidden folder that topic readers skip, so a
@@ -48,7 +56,7 @@ def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrival
     msgs = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                      *[c for c in order_by if c not in ("key", "value")])
     if format == "kafka":
-        msgs.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
+        in_key_order(msgs, order_by).select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
         return
     if path is None:
         raise ValueError("a file topic needs a path")
