@@ -41,6 +41,12 @@ def test_dropping_duplicates_returns_whole_rows(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4, 6, 7, 8, 100]
 
 
+def test_dropping_duplicates_keeps_one_of_repeated_rows(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (None, "d"), (None, "D"), (None, "a"), (4, None), (4, None)]
+    left = drop_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left) == [(0, "d"), (1, "a"), (3, "b"), (3, "c"), (4, "")]
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     assert duplicate_groups(empty).count() == near_duplicates(empty).count() == 0

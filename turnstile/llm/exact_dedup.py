@@ -65,12 +65,22 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that another row with the same text and a smaller id stands for.
+    """``docs`` with one row of each text, one with the smallest id.
 
-    Ids must identify rows.
+    Rows are told apart by id and text, so ids may repeat or be null. Of rows that repeat both, any one stays.
     """
-    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    content = F.sha2(lower_ascii(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), 256)
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
+    rows = docs.select(row, F.col(id_col).alias("id"), content.alias("content"))
+    marked = (duplicate_groups(docs, id_col, text_col)
+              .groupBy(F.col(id_col).alias("marked_id"), F.col("text_sha256").alias("marked_content"))
+              .agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1").checkpoint())
+    same = F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("content") == F.col("marked_content"))
+    left = rows.join(marked, same, "left_anti")
+    repeated = marked.where("kept")
+    if not repeated.isEmpty():
+        left = left.union(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "content"]))
+    return left.select("row.*")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
