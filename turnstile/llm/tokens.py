@@ -5,7 +5,8 @@ such blank, and the ids of the parts, one after another, are the ids of the text
 a worker looks most parts up in a table of fixed size and encodes only the rest.
 
 The vocabulary comes from a ``tokenizers`` JSON file. The merging itself is done by ``tiktoken``, which
-gives the same ids for such a vocabulary in a quarter of the time.
+gives the same ids for such a vocabulary in a quarter of the time. Tokens that the file adds to the
+vocabulary, such as an end-of-text tag, keep their own ids wherever a text holds them.
 """
 
 from __future__ import annotations
@@ -28,9 +29,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file; strings of special tokens are plain text to it."""
+    """The byte-level BPE of a ``tokenizers`` JSON file, with the file's added tokens as special tokens."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], {token["content"]: token for token in content.get("added_tokens") or []}
+    for text, token in added.items():
+        if (len(text.split()) != 1 or text != text.strip() or any(token.get(k) for k in ("single_word", "lstrip", "rstrip"))
+                or any(other != text and other.startswith(text) for other in added)):
+            raise ValueError(f"{path}: can't cut texts at the added token {text!r}")
     vocabulary, merges = model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
     if any(vocabulary[a + b] != 256 + rank for rank, (a, b) in enumerate(merges)):
         raise ValueError(f"{path}: the ids don't follow the order of the merges")
@@ -39,7 +45,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     hidden = [b for b in range(256) if b not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
     ranks = {bytes(byte_of[c] for c in token): k for token, k in vocabulary.items() if k < 256 + len(merges)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={text: token["id"] for text, token in added.items()})
 
 
 def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -70,7 +76,7 @@ class Encoder:
 
     def _add(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new parts into the pool; returns the place and number of ids of each."""
-        found = [self.encoding.encode_ordinary(part) for part in parts]
+        found = [self.encoding.encode(part, allowed_special="all") for part in parts]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         start, self.used = self.used, self.used + int(size.sum())
         while self.used > len(self.pool):
