@@ -86,6 +86,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert 0 <= missed <= 0.005 * sum(links)
 
 
+def test_pairs_at_the_threshold_are_found_beside_a_large_family(spark):
+    rows = []
+    for k in range(600):
+        words = prose(10_000 + k, 104, 5_000).split()
+        rows.append((2 * k, " ".join(words)))
+        for at in (30, 60, 103):  # leaves 89 of 111 word sequences in common
+            words[at] = "changed"
+        rows.append((2 * k + 1, " ".join(words)))
+    family = prose(9_999, 200)
+    rows += [(5_000 + k, f"{family} end{k}") for k in range(300)]
+    found = {r.doc_id: r.n_links for r in near_duplicates(documents(spark, rows)).collect()}
+    assert sum(found[2 * k] != 1 for k in range(600)) <= 0.005 * 600
+    assert all(found[5_000 + k] == 299 for k in range(300))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = prose(1, 30)
     found = near_duplicates(documents(spark, [(1, text), (1, text), (None, text), (2, None), (2, None)])).collect()

@@ -1,9 +1,9 @@
 """Documents that share most of their five-word sequences.
 
 Texts with the same words count as one. Each of the rest gets a MinHash signature, cut into the paths of
-several prefix trees (an LSH forest): texts under one prefix are candidates. The search starts with the
-longest prefixes and shortens them, one value at a time, until the candidates found account for the
-wanted share of all similar pairs. Candidates are then compared by their whole sets of word sequences.
+several prefix trees (an LSH forest): texts under one prefix are candidates. Prefixes are short enough that even
+a pair that is just similar enough is found with the wanted probability, whatever other texts there are.
+Candidates are then compared by their whole sets of word sequences.
 
 A crowded prefix or a large family of near copies is cut into blocks, and every pair of blocks is compared
 in a task of its own. Such a comparison returns a row per text, not a row per pair.
@@ -132,45 +132,38 @@ def _joined(ids: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.nda
             return smallest
 
 
-def _candidates(texts: DataFrame, depth: int, similarity: float) -> tuple[DataFrame, float]:
-    """Edges between texts that share a prefix of ``depth`` values, and the share of similar pairs they cover.
+def prefix_depth(similarity: float, recall: float) -> int:
+    """The longest prefix by which a pair of just this similarity is found with probability ``recall``.
 
-    A pair of similarity s shares such a prefix in at least one tree with probability
-    1 - (1 - s**depth)**TREES. So every pair found stands for one over that many existing ones. A pair that
-    meets in several trees counts once in all. The similarity is taken from the signatures without the
-    prefix that made the pair meet, which would make it look too high.
+    The pair shares a prefix of ``depth`` values in at least one tree with probability
+    1 - (1 - similarity**depth)**TREES; more similar pairs are found more often.
     """
+    for depth in range(DEPTH, 0, -1):
+        if 1 - (1 - similarity ** depth) ** TREES >= recall:
+            return depth
+    raise ValueError(f"{TREES} trees can't find pairs of similarity {similarity} with probability {recall}")
+
+
+def _candidates(texts: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Edges between texts that share a prefix of ``depth`` values and whose signatures look similar enough."""
     prefix = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(
         tree, F.substring(F.col("signature"), tree * (2 * DEPTH) + 1, F.lit(2 * depth))))
     paths = texts.select("id", F.explode(prefix).alias("family"))
     shared = paths.groupBy("family").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = paths.join(shared, "family").join(texts.select("id", "signature"), "id")
-    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
-                           T.StructField("found", T.DoubleType()), T.StructField("expected", T.DoubleType())])
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
     least = similarity - SLACK * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
 
     def compare(group: pa.Table, left: np.ndarray, right: np.ndarray) -> list:
         ids = group.column("id").to_numpy()
-        values = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint16).reshape(len(ids), TREES, DEPTH)
+        values = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint16).reshape(len(ids), TREES * DEPTH)
         alike = np.empty((len(left), len(right)))
-        trees = np.empty((len(left), len(right)))
         for k, row in enumerate(left):
-            same = values[right] == values[row]
-            alike[k] = same.mean(axis=(1, 2))
-            trees[k] = same[:, :, :depth].all(axis=2).sum(axis=1)
-        once = ids[left][:, None] < ids[right][None, :] if np.array_equal(left, right) else True
-        counted = (alike >= similarity) & (trees > 0) & once
-        expected, found = np.zeros(len(ids)), np.zeros(len(ids))
-        elsewhere = np.maximum((alike * TREES * DEPTH - depth) / (TREES * DEPTH - depth), similarity)
-        once_in_all = np.where(counted, 1 / np.maximum(trees, 1), 0)
-        found[left] = once_in_all.sum(axis=1)
-        expected[left] = (once_in_all / (1 - (1 - elsewhere ** depth) ** TREES)).sum(axis=1)
-        return [ids, _joined(ids, left, right, alike >= least), found, expected]
+            alike[k] = (values[right] == values[row]).mean(axis=1)
+        return [ids, _joined(ids, left, right, alike >= least)]
 
     compared = _compare(_in_blocks(members, F.ceil(F.col("size") / BLOCK_TEXTS)), schema, compare)
-    edges = compared.where("a <> b or expected > 0").checkpoint()
-    total = edges.agg(F.sum("found").alias("found"), F.sum("expected").alias("expected")).first()
-    return edges.select("a", "b"), total.found / total.expected if total.expected else 1.0
+    return compared.where("a <> b").checkpoint()
 
 
 def _links(docs: DataFrame, texts: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
@@ -231,8 +224,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a document is linked to, copies included; ``class_id`` is the smallest id it hangs together with
     through links; ``copy_of`` the smallest id with exactly its words. A text without words, and a row
     without an id, is linked to nothing. Ids are integers; rows that share one count as copies of one
-    document, each with its own text. Other columns are ignored.
+    document, each with its own text. Other columns are ignored. Each similar pair becomes a candidate with
+    a probability of at least ``recall``, which doesn't depend on other documents.
     """
+    depth = prefix_depth(similarity, recall)
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = _fingerprints(texts).checkpoint()
@@ -241,12 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .agg(F.min(F.struct("id", "signature")).alias("first"), F.count(F.lit(1)).alias("copies"))
                 .select("first.*", "copies", *same).checkpoint())
 
-    depth = DEPTH
-    edges, covered = _candidates(distinct, depth, similarity)
-    while covered < recall and depth > 1:
-        depth -= 1
-        edges, covered = _candidates(distinct, depth, similarity)
-
+    edges = _candidates(distinct, depth, similarity)
     links = _links(texts, distinct, components(edges), similarity).checkpoint()
     classes = components(links.select(F.col("id").alias("a"), "b"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
