@@ -150,6 +150,13 @@ def test_pages_without_text(spark):
     assert found[:5] == [(1, "", 0), (1, "", 0), (2, "", 0), (3, "", 0), (4, "plain", 5)]
 
 
+def test_texts_without_any_language_label_stay(spark, sf_dir):
+    docs = documents(spark, [(1, "one text"), (2, "語"), (3, None), (4, "12 .!"), (5, ""), (5, "ß")])
+    left = corpus_pipeline.keep_known_languages(spark, docs, sf_dir)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, "one text"), (2, "語"), (5, "ß")]
+
+
 def test_pipeline_stages(spark, sf_dir):
     base = prose(1, 200)
     docs = spark.createDataFrame(

@@ -152,8 +152,13 @@ def predict(docs: DataFrame, model: LanguageModel | None, *keep: str, text_col:
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language comes out as ``und``; the model is learned from ``lang_col``."""
+    """``docs`` without the rows whose language comes out as ``und``; the model is learned from ``lang_col``.
+
+    Where no text has a language to learn from, all texts with a letter stay.
+    """
     model = train(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
+    if model is None:
+        return docs.where(F.col(text_col).cast("string").rlike(r"\p{L}"))
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
     predicted = predict(docs.select(row, F.col(text_col).alias("text")), model, "row")
     return predicted.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
