@@ -144,6 +144,14 @@ def test_article_without_its_surroundings(body):
     assert "Home" not in main_text(PAGE % body) and "Buy" not in main_text(PAGE % body)
 
 
+@pytest.mark.parametrize("page", ["<article>%s</article>", "<main>%s</main>", "<body><div class='page has-sidebar'>%s</div></body>"])
+def test_names_made_from_headings_drop_nothing(page):
+    body = """<h1 id="search">Search</h1><section id="search-and-replace"><h2 id="menu-configuration">Menu configuration</h2>
+    <p class="social-history">Long text about menus.</p></section><div class="section" id="comments"><p>How to comment.</p></div>
+    <div class="sidebar">Other pages</div><div class="wide ad">Buy</div><ul role="navigation"><li>Next</li></ul>"""
+    assert main_text(page % body) == "Search\nMenu configuration\nLong text about menus.\nHow to comment."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (5, "<p")], "page int, html string")
     found = sorted((r[0], r[1], r[2]) for r in extract_text(pages, "html", "page").collect())

@@ -8,7 +8,6 @@ lines are returned, short ones too, except those in elements that say they are s
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -23,11 +22,17 @@ from turnstile.llm.arrow import map_texts
 #: Elements that never hold article text.
 ASIDE_TAGS = frozenset("nav header footer aside form script style noscript template head title button select "
                        "textarea menu dialog iframe object svg canvas audio video".split())
-#: Words in class, id or role that mark an element as not part of the article.
-ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion sidebar menu "
-                        "nav navbar navigation breadcrumb breadcrumbs header masthead footer cookie cookies consent notice "
-                        "banner newsletter subscribe popup modal dialog comment comments disqus replies share sharing "
-                        "social related login signup search complementary contentinfo".split())
+#: Whole class names and roles of elements that are not part of the article around them.
+ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising adsbygoogle ad-banner ad-container ad-slot "
+                        "ad-wrapper sponsored promo sidebar nav navbar navigation breadcrumb breadcrumbs comments "
+                        "comments-area comment-list commentlist comment-respond disqus newsletter newsletter-signup share "
+                        "sharing share-buttons social-share sharedaddy related related-posts related-articles "
+                        "cookie-banner cookie-consent complementary contentinfo".split())
+#: Further class names, roles and ids that mark a part of the page as long as no article is open.
+PAGE_NAMES = ASIDE_NAMES | frozenset("menu header masthead footer cookie cookies consent notice banner subscribe popup modal "
+                                     "dialog comment replies social login signup search promotion sponsor".split())
+#: Elements that lay out a page. The ids of others often repeat a heading's words.
+LAYOUT_TAGS = frozenset("div ul ol table".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
                         "small span strong sub sup time tt u var wbr br".split())
@@ -70,8 +75,12 @@ class LineParser(HTMLParser):
             return not (tag == "header" and in_region)  # an article's own header holds its title
         if tag in ("html", "body", "main") or tag == "article" and not in_region:
             return False
-        return any(name == "hidden" or name in ("class", "id", "role") and value
-                   and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for name, value in attrs)
+        values = {name: (value or "").lower().split() for name, value in attrs}
+        names = values.get("class", []) + values.get("role", [])
+        if "hidden" in values or not (ASIDE_NAMES if in_region else PAGE_NAMES).isdisjoint(names):
+            return True
+        # a section's id is made from its heading, so it says what the text is about
+        return not in_region and tag in LAYOUT_TAGS and "section" not in names and not PAGE_NAMES.isdisjoint(values.get("id", []))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
