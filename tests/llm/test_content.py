@@ -67,6 +67,15 @@ def test_license_places_and_tags(spark):
     assert found[5].licenses == ["gpl", "gpl-3.0"] and found[5].demand == 2
 
 
+def test_long_license_expressions_are_read_to_their_end(spark):
+    names = [f"own-terms-{k}" for k in range(500)] + ["gpl-3.0-only"]
+    tag = "SPDX-License-Identifier: "
+    rows = [(1, f"{tag}{' AND '.join(names)}\nMIT"), (2, f"{tag}MIT {'for all of it, ' * 200}{tag}MPL-2.0\r\n{tag}\n")]
+    found = {r.doc_id: r for r in license_mentions(documents(spark, rows)).collect()}
+    assert found[1].licenses == sorted(names)
+    assert (found[2].licenses, found[2].demand) == (["mit", "mpl-2.0"], 1)
+
+
 @pytest.mark.parametrize("text, licenses, demand", [
     ("MIT", {"mit"}, 0),
     ("MIT OR GPL-3.0 AND Apache-2.0", {"mit", "gpl-3.0", "apache-2.0"}, 0),

@@ -46,6 +46,8 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
+TAG_START = re.compile(r"spdx-license-identifier:[ \t]*", re.IGNORECASE)
+LINE_END = re.compile(r"[\r\n]")
 
 #: What a licence asks, by the start of its identifier: 0 credit only, 1 share changed files, 2 share the whole work, 3 no free reuse.
 DEMANDS = {"mit": 0, "apache": 0, "bsd": 0, "isc": 0, "zlib": 0, "unlicense": 0, "cc0": 0, "cc-by-4.0": 0,
@@ -91,7 +93,8 @@ def evaluate(expression: str) -> Terms | None:
             values.append(_apply(operators.pop(), left, right))
 
     wants_value = True
-    for token in re.findall(r"[()]|[a-z0-9][a-z0-9.+-]*|[^\sa-z0-9()]", expression.lower()):
+    for match in re.finditer(r"[()]|[a-z0-9][a-z0-9.+-]*|[^\sa-z0-9()]", expression.lower()):
+        token = match.group()
         if wants_value and token == "(":
             operators.append(token)
         elif wants_value and token[0].isalnum() and token not in PRECEDENCE:
@@ -116,6 +119,14 @@ def evaluate(expression: str) -> Terms | None:
     return values[0]
 
 
+def expressions_after_tags(text: str) -> list[str]:
+    """What follows each identifier tag, up to the end of its line or the next tag."""
+    tags = list(TAG_START.finditer(text))
+    ends = [tag.start() for tag in tags[1:]] + [len(text)]
+    found = [LINE_END.split(text[tag.end():end], maxsplit=1)[0] for tag, end in zip(tags, ends)]
+    return [expression for expression in found if expression]
+
+
 def _automaton(phrases: dict[str, tuple[str, str]]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for phrase, (kind, label) in phrases.items():
@@ -146,7 +157,6 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     phrases = ({k: ("name", v) for k, v in NAMES.items()} | {k: ("notice", v) for k, v in NOTICES.items()}
                | {TAG: ("tag", "")})
     to_words = bytes(b or 0x20 for b in WORD_BYTES.tolist())
-    after_tag = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]{1,1000})", re.IGNORECASE)
     schema = T.StructType([T.StructField("doc_id", docs.select(id_col).schema[0].dataType), *SCHEMA.fields])
 
     def start():
@@ -158,7 +168,7 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             mentions = [(line.count(" ", 0, end - size), kind, label) for end, (size, kind, label) in automaton.iter(line)]
             if not mentions:
                 return len(found), [], [], [], None, 0.0
-            expressions = after_tag.findall(raw.decode()) if any(kind == "tag" for _, kind, _ in mentions) else []
+            expressions = expressions_after_tags(raw.decode()) if any(kind == "tag" for _, kind, _ in mentions) else []
             terms = [t for t in map(evaluate, expressions) if t]
             labels = {label for _, kind, label in mentions if kind != "tag"}
             demands = [d for d in (*map(demand_of, labels), *(t.demand for t in terms)) if d is not None]
