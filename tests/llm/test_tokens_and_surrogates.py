@@ -1,7 +1,10 @@
 """Tokens per section and surrogates on small made-up texts; no value in them is real."""
 
+import re
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.helpers import documents, prose
 from turnstile.llm.attribution import section_tokens
 from turnstile.llm.packing import default_tokenizer
@@ -32,6 +35,34 @@ def test_surrogates_keep_format_and_stay_distinct():
     assert all(int(p) < 256 for p in surrogate("ip", "10.0.0.255", KEY).split("."))
 
 
+@pytest.mark.parametrize("name", ["李伟", "李", "محمد علي", "משה", "Øü", "ß", "É", "İpek", "सुनील", "김철수", "B", "O'Brien", "Ан-Ёж"])
+def test_no_name_stays_as_it_is(name):
+    made = surrogate("name", name, KEY)
+    assert len(made) == len(name)
+    assert all(a != b for a, b in zip(re.split("[ '-]", made), re.split("[ '-]", name)))
+
+
+def test_short_names_stay_distinct_and_change():
+    names = [a + b for a in "abcdefghijklmnopqrstuvwxyzéø" for b in "abcdefghijklmnopqrstuvwxyz"]
+    made = [surrogate("name", name, KEY) for name in names]
+    assert len(set(made)) == len(names) and not any(a == b for a, b in zip(made, names))
+
+
+def test_all_mentions_of_a_name_get_one_surrogate(spark):
+    """The people in these texts are made up."""
+    rows = [(1, "Mrs. Anna Weber came. Anna Weber said so; WEBER, Anna. Webers stay. Write to Anna@weber.example"),
+            (2, "Dr. 李伟, 后来李伟说"), (3, "Dr. Анна Ёлкина, Ёлкина"), (4, "Dr. सुनील. सुनील"), (5, "Miss the bus, the last")]
+    found = {r.doc_id: r for r in replace_personal_data(documents(spark, rows), "key").collect()}
+    words = re.findall(r"\w+", found[1].text)
+    first, last = words[1:3]
+    assert (first, last) != ("Anna", "Weber") and words[4:6] == [first, last] and words[8:10] == [last.upper(), first]
+    assert "Webers stay" in found[1].text and found[1].kinds == ["name"] * 5 + ["email"]
+    assert "李伟" not in found[2].text and found[2].text.count(found[2].text[4:6]) == 2
+    assert "Анна" not in found[3].text and "Ёлкина" not in found[3].text
+    assert "सुनील" not in found[4].text and found[4].text[4:9] == found[4].text[11:]
+    assert found[5].text.endswith(" bus, the last")
+
+
 def test_values_are_replaced_alike_everywhere(spark):
     rows = [(1, "write to ann.b@mail.example.org, or call +44 20 7946 0000."), (2, "ANN.B@mail.example.org password=a9ce33"),
             (3, None), (4, ""), (5, "Nothing here in 2020.")]

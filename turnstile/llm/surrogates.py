@@ -3,12 +3,18 @@
 A value's digits and letters are shifted by a keyed Feistel cipher: it keeps script, case and punctuation,
 and is one-to-one. So the same value gets the same surrogate in every document, and two values of one format
 never share one, without any exchange between tasks. Known given names move within their gender's list.
+Names are found by the title before them; their words are then replaced wherever else the text has them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,39 +23,93 @@ from pyspark.sql import types as T
 
 from turnstile.llm.arrow import map_texts
 
-ENTITIES = re.compile(r"""
-    (?P<email>\b[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)
+
+def _ranges(*categories: str) -> str:
+    """All characters of these Unicode categories, as ranges for a regular expression."""
+    codes = [k for k in range(0x20000) if unicodedata.category(chr(k)) in categories]
+    starts = [k for before, k in zip([-2, *codes], codes) if k != before + 1]
+    ends = [k for k, after in zip(codes, [*codes[1:], -2]) if after != k + 1]
+    return "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in zip(starts, ends))
+
+
+LOWER, MARKS = _ranges("Ll"), _ranges("Mn", "Mc")
+LETTERS = rf"(?:[^\W\d_][{MARKS}]*)+"
+NAME_WORD = rf"{LETTERS}(?:['’-](?![{LOWER}]){LETTERS})*"
+ENTITIES = re.compile(rf"""
+    (?P<email>\b[\w.+-]{{1,64}}@[\w-]+(?:\.[\w-]+)+)
   | \b(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*(?P<secret>[^\s,;]+)
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-  | (?P<key>\b(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{20,}\b)
-  | (?P<ip>\b\d{1,3}(?:\.\d{1,3}){3}\b)
-  | (?P<number>(?<![\w.])(?:\+|\()?\d(?:[\ ().-]{0,2}\d){6,18}(?!\w))
-  | \b(?:Mr|Mrs|Ms|Miss|Dr)\.?\ (?P<name>[^\W\d_]+(?:\ [A-Z][^\W\d_]+)?)
+  | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?\b)
+  | (?P<key>\b(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{{20,}}\b)
+  | (?P<ip>\b\d{{1,3}}(?:\.\d{{1,3}}){{3}}\b)
+  | (?P<number>(?<![\w.])(?:\+|\()?\d(?:[\ ().-]{{0,2}}\d){{6,18}}(?!\w))
+  | \b(?:Mr|Mrs|Ms|Miss|Dr)\.?\ (?P<name>{NAME_WORD}(?:\ (?![{LOWER}]|[A-Z]\b(?!['’-])){NAME_WORD})?)
 """, re.VERBOSE)
+NAME_BREAK = re.compile(r"([ '’-])")
+#: Scripts that write words without blanks between them, or endings right after a name.
+JOINED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]{2}")
 #: Common given names by gender.
 GIVEN_NAMES = (("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Paul", "Mark"),
                ("Mary", "Anna", "Linda", "Susan", "Sarah", "Laura", "Emma", "Julia", "Alice", "Helen"))
-ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+#: The last one holds letters without a capital of their own.
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω", "ßſ")
 PLACES = {c: (alphabet, k) for alphabet in ALPHABETS for k, c in enumerate(alphabet)}
 
 
-def _shift(values: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """Keyed one-to-one map of lists whose entries are below ``sizes``: each half moves by a hash of the other."""
+def _small(c: str) -> str:
+    """The small letter of a capital; a letter whose capital doesn't lead back to it stands for itself."""
+    return c.lower() if c.lower().upper() == c else c
+
+
+@cache
+def _other_places() -> dict[str, tuple[str, int]]:
+    """Alphabet and place of all letters and digits outside ALPHABETS: each goes with others of its script and kind."""
+    groups = defaultdict(list)
+    for c in map(chr, range(0x80, 0x110000)):
+        if c.isalnum() and c not in PLACES and _small(c) == c:
+            script, paired = unicodedata.name(c, "").split(" ")[0], _small(c.upper()) == c != c.upper()
+            near = 0 if script in ("CJK", "HANGUL") else ord(c) >> 7
+            groups[(script, near) if paired or unicodedata.category(c) == "Lo" else unicodedata.category(c)].append(c)
+    single = [c for group in groups.values() if len(group) == 1 for c in group]
+    alphabets = ["".join(group) for group in groups.values() if len(group) > 1]
+    if len(single) == 1:
+        alphabets[0] += single.pop()
+    return {c: (alphabet, k) for alphabet in [*alphabets, "".join(single)] for k, c in enumerate(alphabet)}
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    small = _small(c)
+    return PLACES.get(small) or (_other_places().get(small) if small > "\x7f" else None)
+
+
+def _mixed(values: list[int], sizes: list[int], key: bytes, sign: int) -> list[int]:
+    """Keyed one-to-one map of lists whose entries are below ``sizes``: each half moves by a hash of the other.
+
+    With ``sign`` -1 it is the way back.
+    """
     values = list(values)
-    for turn in range(4):
+    for turn in range(4)[::sign]:
+        own = range(turn % 2, len(values), 2)
         other = repr((turn, sizes, values[1 - turn % 2::2])).encode()
-        for k in range(turn % 2, len(values), 2):
-            moved = hashlib.blake2b(other + b"%d" % k, key=key, digest_size=8).digest()
-            values[k] = (values[k] + int.from_bytes(moved, "big")) % sizes[k]
+        moves = hashlib.shake_256(key + other).digest(8 * len(own) + 8)
+        for j, k in enumerate(own):
+            values[k] = (values[k] + sign * int.from_bytes(moves[8 * j:8 * j + 8], "big")) % sizes[k]
     return values
 
 
+def _shift(values: list[int], sizes: list[int], key: bytes) -> list[int]:
+    """Keyed one-to-one map that leaves no list as it is: one step between the way there and the way back."""
+    if not values:
+        return []
+    there = _mixed(values, sizes, key, 1)
+    step = 1 if len(values) > 1 else 1 + int.from_bytes(key[:2], "big") % (sizes[0] - 1)
+    return _mixed([(there[0] + step) % sizes[0], *there[1:]], sizes, key, -1)
+
+
 def _letters(text: str, key: bytes) -> str:
-    at = [k for k, c in enumerate(text) if c.lower() in PLACES]
-    found = [PLACES[text[k].lower()] for k in at]
+    places = [(k, *place) for k, c in enumerate(text) if (place := _place(c))]
     out = list(text)
-    for k, (alphabet, _), value in zip(at, found, _shift([v for _, v in found], [len(a) for a, _ in found], key)):
-        out[k] = alphabet[value].upper() if text[k].isupper() else alphabet[value]
+    for (k, alphabet, _), value in zip(places, _shift([v for *_, v in places], [len(a) for _, a, _ in places], key)):
+        out[k] = alphabet[value] if text[k] == _small(text[k]) else alphabet[value].upper()
     return "".join(out)
 
 
@@ -63,12 +123,26 @@ def _name(name: str, key: bytes) -> str:
     return made
 
 
+def _mentions(text: str, names: list[str], key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and surrogate of every place of a name's words in the text, also in capitals."""
+    words = Counter(word for name in names for word in NAME_BREAK.split(name)[::2] if word and not word[0].islower())
+    made = {word: _name(word, key) for word in words if len(word) > 1 or _small(word) == word}
+    if not any(text.count(word) > words[word] or word != word.upper() and word.upper() in text for word in made):
+        return
+    made = {word.upper(): new.upper() for word, new in made.items()} | made
+    joined = [re.escape(word) for word in sorted(made, key=len, reverse=True) if JOINED.match(word)]
+    spaced = [re.escape(word) for word in made if not JOINED.match(word)]
+    patterns = joined + [rf"(?<!\w)(?:{'|'.join(spaced)})(?![\w{MARKS}])"] * bool(spaced)
+    for match in re.finditer("|".join(patterns), text):
+        yield *match.span(), made[match.group()]
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one value; ``key`` has 16 to 64 bytes."""
     if kind == "ip" and all(int(part) < 256 for part in value.split(".")):
         return ".".join(map(str, _shift([int(part) for part in value.split(".")], [256] * 4, key)))
     if kind == "name":
-        return " ".join(_name(part, key) for part in value.split(" "))
+        return "".join(part if NAME_BREAK.match(part) else _name(part, key) for part in NAME_BREAK.split(value) if part)
     if kind == "email":
         head, _, top = value.rpartition(".")
         return f"{_letters(head, key)}.{top}"
@@ -87,10 +161,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     def start():
         def clean(text: str | None) -> tuple[str | None, list[str]]:
             kinds, pieces, at = [], [], 0
-            for match in ENTITIES.finditer(text or ""):
-                begin, end = match.span(match.lastgroup)
-                pieces += [text[at:begin], surrogate(match.lastgroup, text[begin:end], secret)]
-                kinds.append(match.lastgroup)
+            found = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text or "")]
+            found = [(begin, end, kind, surrogate(kind, text[begin:end], secret)) for begin, end, kind in found]
+            if names := [text[begin:end] for begin, end, kind, _ in found if kind == "name"]:
+                starts = [begin for begin, *_ in found]
+                more = [(begin, end, "name", made) for begin, end, made in _mentions(text, names, secret)
+                        if not (before := bisect_left(starts, end)) or found[before - 1][1] <= begin]
+                found = sorted(found + more)
+            for begin, end, kind, made in found:
+                pieces += [text[at:begin], made]
+                kinds.append(kind)
                 at = end
             return (None if text is None else "".join([*pieces, text[at:]])), kinds
 
