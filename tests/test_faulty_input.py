@@ -11,8 +11,7 @@ from turnstile.operators.text import word_summary
 from turnstile.sources import catalog, files
 from turnstile.sources.jdbc import import_append
 from turnstile.streaming.arrivals import decode_arrivals, direction_keyed_cells, explode_payloads
-from turnstile.streaming.keyed_store import read_store, upsert
-from turnstile.streaming.sinks import read_csv_sink, run, stream_to_csv, stream_upsert
+from turnstile.streaming.sinks import read_latest, read_csv_sink, run, stream_to_csv, stream_upsert
 
 #: Values with line ends, quotes and null markers of other formats; the first record holds the worst one.
 VALUES = ["a\rb", "a\r\nb", "a\nb", 'say "x", y', "\\N", "", None, "\\", "NULL", " x "]
@@ -68,17 +67,10 @@ def test_new_checkpoint_adds_to_the_keyed_table(spark, tmp_out):
         stream = spark.readStream.schema(df.schema).parquet(f"{tmp_out}/in{n}")
         for _ in range(2):  # a restart with the same checkpoint changes nothing
             run(stream_upsert(stream, f"{tmp_out}/table", f"{tmp_out}/checkpoint{n}"))
-    found = {r.rowkey: r.value for r in read_store(spark, f"{tmp_out}/table", df.schema).collect()}
+    found = {r.rowkey: r.value for r in read_latest(spark, f"{tmp_out}/table", df.schema).collect()}
     assert found == {"k": "v2", "own1": "x", "own2": "x"}
 
 
-def test_replayed_batch_is_skipped_per_writer(spark, tmp_out):
-    order = ("topic_timestamp", "topic_partition", "topic_offset")
-    df = spark.createDataFrame([("k", 1, 0, 1, "v")], KEYED)
-    assert [upsert(df, tmp_out, n, "rowkey", order, writer=w) for n, w in ((0, "a"), (0, "a"), (0, "b"), (1, "a"))] == [
-        True, False, True, True]
-
-
 def test_append_goes_on_from_the_recorded_mark(spark, tmp_out):
     first, mark = import_append(spark.range(10), f"{tmp_out}/t", "id", 4)
     assert (first.count(), mark) == (5, 9)

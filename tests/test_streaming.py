@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from turnstile.functions.latest import latest_per_key
 from turnstile.streaming import arrivals as R
-from turnstile.streaming import keyed_store, sinks, topics
+from turnstile.streaming import sinks, topics
 
 # Made-up arrival-service responses for the test.
 GOOD = [{"$type": "Prediction", "id": "a1", "stationName": "Kingsmere Cross", "lineName": "Outer Circle",
@@ -76,21 +78,28 @@ def _arrival(station, vehicle, when, tts):
     return json.dumps({"stationName": station, "vehicleId": vehicle, "timestamp": when, "timeToStation": tts})
 
 
-def test_keyed_store_latest_wins_across_batches_and_replays_change_nothing(spark, tmp_out):
-    root = f"{tmp_out}/store"
-    order = R.TOPIC_POSITION
+def _land(rows, path):
+    """One file of keyed rows, as a stream reads them."""
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def _upsert(spark, rows, path, out):
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(path)
+    sinks.run(sinks.stream_upsert(stream, f"{out}/table", f"{out}/checkpoint"))
+    return {r["rowkey"]: r["time_to_station"] for r in sinks.read_latest(spark, f"{out}/table", rows.schema).collect()}
+
+
+def test_latest_row_wins_across_batches_and_replays_change_nothing(spark, tmp_out):
     first = _keyed(spark, [_arrival("A", "1", "t1", 50), _arrival("A", "1", "t1", 40),
                            _arrival(None, None, None, 1), _arrival("B", None, "t1", 9)], 0, dt.datetime(2026, 3, 2, 6))
-    assert keyed_store.upsert(first, root, 0, "rowkey", order, buckets=4)
+    _land(first, f"{tmp_out}/in")
+    assert _upsert(spark, first, f"{tmp_out}/in", tmp_out) == {"A_1_t1": "40", "B_t1": "9"}
     late = _keyed(spark, [_arrival("A", "1", "t1", 99)], 10, dt.datetime(2026, 3, 2, 5))
     newer = _keyed(spark, [_arrival("B", None, "t1", 3)], 20, dt.datetime(2026, 3, 2, 7))
-    assert keyed_store.upsert(late.unionByName(newer), root, 1, "rowkey", order, buckets=4)
-    schema = first.schema
-    state = {r["rowkey"]: r["time_to_station"] for r in keyed_store.read_store(spark, root, schema).collect()}
-    assert state == {"A_1_t1": "40", "B_t1": "3"}
-    assert not keyed_store.upsert(newer, root, 1, "rowkey", order, buckets=4)
-    again = {r["rowkey"]: r["time_to_station"] for r in keyed_store.read_store(spark, root, schema).collect()}
-    assert again == state
+    for rows in (newer, late, newer):  # out of order, and one landed again
+        _land(rows, f"{tmp_out}/in")
+    for _ in range(2):
+        assert _upsert(spark, first, f"{tmp_out}/in", tmp_out) == {"A_1_t1": "40", "B_t1": "3"}
 
 
 def _write_topic_file(spark, path, values, start):
@@ -134,64 +143,25 @@ def test_stream_upsert_equals_the_batch_latest_per_key(spark, tmp_out):
     rows = R.vehicle_keyed_rows(R.decode_arrivals(R.topic_position(stream), keep=R.TOPIC_POSITION),
                                 keep=R.TOPIC_POSITION)
     rows = rows.select("rowkey", *R.TOPIC_POSITION, *[c for c, _ in R.VEHICLE_COLUMNS])
-    sinks.run(sinks.stream_upsert(rows, f"{tmp_out}/store", f"{tmp_out}/ck", buckets=3))
-    got = {tuple(r) for r in keyed_store.read_store(spark, f"{tmp_out}/store", rows.schema).collect()}
+    sinks.run(sinks.stream_upsert(rows, f"{tmp_out}/store", f"{tmp_out}/ck"))
+    got = {tuple(r) for r in sinks.read_latest(spark, f"{tmp_out}/store", rows.schema).collect()}
     batch = topics.read_topic(spark, topic)
     brows = R.vehicle_keyed_rows(R.decode_arrivals(R.topic_position(batch), keep=R.TOPIC_POSITION),
                                  keep=R.TOPIC_POSITION)
     brows = brows.select("rowkey", *R.TOPIC_POSITION, *[c for c, _ in R.VEHICLE_COLUMNS]).where("rowkey <> ''")
-    want = {tuple(r) for r in keyed_store.latest_per_key(brows, "rowkey", R.TOPIC_POSITION).collect()}
+    want = {tuple(r) for r in latest_per_key(brows, "rowkey", R.TOPIC_POSITION).collect()}
     assert got == want and len(got) == 4
 
 
-def test_file_topic_offsets_follow_publish_order(spark, tmp_out):
-    df = spark.createDataFrame([("k2", "v2", 2), ("k1", "v1", 1), (None, "v3", 3)], "key string, value string, n int")
-    topics.publish_messages(df, format="parquet", path=f"{tmp_out}/t", order_by=("n",))
-    topics.publish_messages(df.where("n = 1"), format="parquet", path=f"{tmp_out}/t", order_by=("n",))
-    got = topics.read_topic(spark, f"{tmp_out}/t").orderBy("offset").select(
-        F.col("value").cast("string"), "offset", "partition").collect()
-    assert [(r[0], r[1]) for r in got] == [("v1", 0), ("v2", 1), ("v3", 2), ("v1", 3)]
-
-
-def test_compaction_keeps_the_latest_per_key_over_many_batches(spark, tmp_out):
-    root = f"{tmp_out}/store"
-    order = R.TOPIC_POSITION
-    everything = None
-    for batch in range(7):
-        # Late messages: every other batch carries older topic times than the one before.
-        ts = dt.datetime(2026, 3, 2, 6) + dt.timedelta(minutes=(batch if batch % 2 else -batch))
-        values = [_arrival("A", str(v), "t", batch * 10 + v) for v in range(5)] + [_arrival("B", "1", "t", batch)]
-        rows = _keyed(spark, values, batch * 100, ts)
-        everything = rows if everything is None else everything.unionByName(rows)
-        assert keyed_store.upsert(rows, root, batch, "rowkey", order, buckets=3, compact_after=2)
-    _, state = keyed_store.latest_state(spark, root)
-    assert any(r["kind"] == "base" for r in state)
-    assert all(sum(1 for r in state if r["bucket"] == b and r["kind"] == "delta") <= 2
-               for b in {r["bucket"] for r in state})
-    got = {tuple(r) for r in keyed_store.read_store(spark, root, everything.schema).collect()}
-    want = {tuple(r) for r in keyed_store.latest_per_key(everything, "rowkey", order).collect()}
-    assert got == want and len(got) == 6
-
-
-def test_small_batches_do_not_rewrite_a_large_base(spark, tmp_out):
-    root = f"{tmp_out}/store"
-    order = R.TOPIC_POSITION
+def test_messages_in_files_keep_their_order_and_bytes(spark, tmp_out):
     when = dt.datetime(2026, 3, 2, 6)
-
-    def bases():
-        return {r["path"] for r in keyed_store.latest_state(spark, root)[1] if r["kind"] == "base"}
-
-    seen = []
-    for batch in range(8):
-        values = [_arrival("A", str(v), "t", batch) for v in range(100 if batch < 2 else 1)]
-        rows = _keyed(spark, values, batch * 100, when + dt.timedelta(minutes=batch))
-        keyed_store.upsert(rows, root, batch, "rowkey", order, buckets=1, compact_after=1)
-        seen.append(bases())
-    assert seen[0] == set() and len(seen[1]) == 1 and all(s == seen[1] for s in seen[1:])
-    _, state = keyed_store.latest_state(spark, root)
-    assert sum(r["kind"] == "delta" for r in state) == 1
-    stored = keyed_store.read_store(spark, root, rows.schema)
-    assert stored.count() == 100 and stored.where(F.col("topic_offset") >= 700).count() == 1
+    df = spark.createDataFrame([("k2", "v2", 2, when), ("k1", "é", 1, when), (None, "v3", 3, when)],
+                               "key string, value string, offset long, timestamp timestamp_ntz")
+    for _ in range(2):
+        topics.publish_messages(df, format="parquet", path=f"{tmp_out}/t")
+    got = topics.read_topic(spark, f"{tmp_out}/t").orderBy("offset").collect()
+    assert [(r["key"], r["value"], r["offset"]) for r in got[::2]] == [(b"k1", "é".encode(), 1), (b"k2", b"v2", 2), (None, b"v3", 3)]
+    assert len(got) == 6
 
 
 def test_kafka_gets_each_keys_messages_from_one_task_in_order(spark):
@@ -226,12 +196,9 @@ def test_arrival_latency_counts_each_message_once_and_flags_late_ones(spark):
 
 
 def test_scan_without_a_limit_returns_every_row_in_key_order(spark, tmp_out):
-    import pytest
-    root = f"{tmp_out}/store"
     rows = _keyed(spark, [_arrival("B", "2", "t", 1), _arrival("A", "1", "t", 2), _arrival("Ä", "3", "t", 3)], 0,
                   dt.datetime(2026, 3, 2, 6))
-    keyed_store.upsert(rows, root, 0, "rowkey", R.TOPIC_POSITION, buckets=2)
-    got = sinks.scan_keyed(spark, root, rows.schema, columns=["rowkey", "station"]).collect()
+    got = sinks.scan_keyed(rows.select("rowkey", "station")).collect()
     assert [r["rowkey"] for r in got] == ["A_1_t", "B_2_t", "Ä_3_t"] and {r["total_rows"] for r in got} == {3}
     with pytest.raises(ValueError):
         topics.read_messages(spark, format="parquet", starting="latest", path=tmp_out)

@@ -15,7 +15,7 @@ from turnstile.operators.sqltext import exact_round
 from turnstile.session import scratch_path
 from turnstile.star import read_table
 from turnstile.streaming import arrivals as R
-from turnstile.streaming import keyed_store, sinks, topics
+from turnstile.streaming import sinks, topics, trains
 
 VEHICLE_SCHEMA = T.StructType([T.StructField("rowkey", T.StringType())]
                               + [T.StructField(c, T.StringType()) for c, _ in R.VEHICLE_COLUMNS])
@@ -23,14 +23,12 @@ CELLS_SCHEMA = T.StructType([T.StructField("rowkey", T.StringType())]
                             + [T.StructField(c, T.StringType()) for c in R.CELL_FIELDS])
 ORDER_SCHEMA = [T.StructField("topic_timestamp", T.TimestampNTZType()),
                 T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType())]
-CALLS_SCHEMA = T.StructType([T.StructField("call", T.StringType()), *ORDER_SCHEMA,
+CALLS_SCHEMA = T.StructType([T.StructField("call", T.StringType()),
                              *[T.StructField(c, T.StringType()) for c in ("station", "line", "platform")],
                              T.StructField("expected", T.LongType())])
 NOW = "1772409600"
-
-
-def _stored_schema(view: T.StructType) -> T.StructType:
-    return T.StructType([view.fields[0], *ORDER_SCHEMA, *view.fields[1:]])
+#: More arrivals than a response can hold.
+RESPONSE_ARRIVALS = 1 << 24
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -44,11 +42,11 @@ def arrival_messages_stream(spark: SparkSession, root: str, **options) -> DataFr
 
 
 def publish_responses(spark: SparkSession, responses: DataFrame, topic_path: str) -> None:
-    """Each complete response array becomes keyed messages, published in poll order."""
+    """Each complete response array becomes keyed messages that keep the order of polls, responses and array places."""
     arrivals = R.explode_payloads(responses, "body", keep=("requested_at", "response_id"))
-    msgs = R.encode_messages(arrivals, keep=("requested_at", "response_id", "pos"))
-    topics.publish_messages(msgs, format="parquet", path=topic_path,
-                            order_by=("requested_at", "response_id", "pos"), partitions=1)
+    place = F.col("response_id") * RESPONSE_ARRIVALS + F.col("pos")
+    messages = R.encode_messages(arrivals.withColumn("offset", place), keep=("offset", "requested_at"))
+    topics.publish_messages(messages.withColumnRenamed("requested_at", "timestamp"), format="parquet", path=topic_path)
 
 
 def arrivals_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -67,46 +65,35 @@ def arrivals_to_files(spark: SparkSession, root: str, out: str | None = None) ->
     return sinks.read_csv_sink(spark, f"{base}/csv", R.ARRIVAL_SCHEMA)
 
 
-def consume_to_keyed_store(stream: DataFrame, base: str) -> None:
-    """Decode arrival messages into station-vehicle-time rows and upsert them, latest message winning."""
-    decoded = R.decode_arrivals(R.topic_position(stream), keep=R.TOPIC_POSITION)
-    rows = R.vehicle_keyed_rows(decoded, keep=R.TOPIC_POSITION)
-    rows = rows.select("rowkey", *R.TOPIC_POSITION, *[c for c, _ in R.VEHICLE_COLUMNS])
-    sinks.run(sinks.stream_upsert(rows, f"{base}/table", f"{base}/checkpoint", key="rowkey",
-                                  order_by=R.TOPIC_POSITION))
+def keep_latest(rows: DataFrame, base: str, view: T.StructType) -> DataFrame:
+    """Stream keyed rows with their place in the topic into a table under `base`; returns the latest row of each key."""
+    schema = T.StructType([view.fields[0], *ORDER_SCHEMA, *view.fields[1:]])
+    sinks.run(sinks.stream_upsert(rows.select(*schema.names), f"{base}/table", f"{base}/checkpoint", key=schema.names[0]))
+    return sinks.read_latest(rows.sparkSession, f"{base}/table", schema, schema.names[0]).select(*view.names)
 
 
-def read_vehicle_store(spark: SparkSession, base: str) -> DataFrame:
-    """The keyed table's rows without the topic-position columns used to order writes."""
-    stored = keyed_store.read_store(spark, f"{base}/table", _stored_schema(VEHICLE_SCHEMA))
-    return stored.select(*VEHICLE_SCHEMA.names)
+def vehicle_table(stream: DataFrame, base: str) -> DataFrame:
+    """Decode arrival messages into station-vehicle-time rows and keep the latest of each key."""
+    decoded = R.decode_arrivals(R.topic_position(stream), keep=R.TOPIC_POSITION)
+    return keep_latest(R.vehicle_keyed_rows(decoded, keep=R.TOPIC_POSITION), base, VEHICLE_SCHEMA)
 
 
 def arrivals_to_keyed_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the arrivals topic into the station-vehicle-time keyed table; returns its rows."""
-    base = _out(spark, out, "arrivals-keyed")
-    consume_to_keyed_store(arrival_messages_stream(spark, root), base)
-    return read_vehicle_store(spark, base)
+    return vehicle_table(arrival_messages_stream(spark, root), _out(spark, out, "arrivals-keyed"))
 
 
 def consumer_keyed_cells(spark: SparkSession, root: str, out: str | None = None, now: str = NOW) -> DataFrame:
     """Stream the arrivals topic into the station-line-direction-time cells table; returns its rows."""
-    base = _out(spark, out, "arrivals-cells")
     cells = R.direction_keyed_cells(R.topic_position(arrival_messages_stream(spark, root)), now)
-    cells = cells.select("rowkey", *R.TOPIC_POSITION, *R.CELL_FIELDS)
-    sinks.run(sinks.stream_upsert(cells, f"{base}/table", f"{base}/checkpoint", key="rowkey",
-                                  order_by=R.TOPIC_POSITION))
-    stored = keyed_store.read_store(spark, f"{base}/table", _stored_schema(CELLS_SCHEMA))
-    return stored.select(*CELLS_SCHEMA.names)
+    return keep_latest(cells, _out(spark, out, "arrivals-cells"), CELLS_SCHEMA)
 
 
 def responses_to_keyed_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish landed responses to a topic, then stream it into the keyed table; returns its rows."""
     base = _out(spark, out, "responses-keyed")
     publish_responses(spark, read_table(spark, root, "arrival_responses"), f"{base}/topic")
-    stream = topics.read_messages(spark, format="parquet", starting="earliest", path=f"{base}/topic")
-    consume_to_keyed_store(stream, base)
-    return read_vehicle_store(spark, base)
+    return vehicle_table(topics.read_messages(spark, format="parquet", starting="earliest", path=f"{base}/topic"), base)
 
 
 def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -119,19 +106,13 @@ def stream_batch_counts(spark: SparkSession, root: str, out: str | None = None)
 
 def keyed_store_scan(spark: SparkSession, root: str, out: str | None = None, limit: int = 20) -> DataFrame:
     """Build the keyed table, then scan its first rows in row-key order with the total row count."""
-    base = _out(spark, out, "arrivals-scan")
-    consume_to_keyed_store(arrival_messages_stream(spark, root), base)
-    return sinks.scan_keyed(spark, f"{base}/table", _stored_schema(VEHICLE_SCHEMA), limit=limit,
-                            columns=VEHICLE_SCHEMA.names)
+    return sinks.scan_keyed(arrivals_to_keyed_store(spark, root, out), limit)
 
 
 def platform_service(stream: DataFrame, base: str) -> DataFrame:
     """Keep the latest word on every train in a table under `base`; returns trains per platform and hour."""
     decoded = R.decode_arrivals(R.topic_position(stream), keep=R.TOPIC_POSITION)
-    sinks.run(sinks.stream_upsert(R.platform_calls(decoded), f"{base}/table", f"{base}/checkpoint", key="call",
-                                  order_by=R.TOPIC_POSITION))
-    calls = keyed_store.read_store(stream.sparkSession, f"{base}/table", CALLS_SCHEMA, "call", R.TOPIC_POSITION)
-    return R.service_frequency(calls)
+    return R.service_frequency(keep_latest(R.platform_calls(decoded), base, CALLS_SCHEMA))
 
 
 def service_frequency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -139,6 +120,12 @@ def service_frequency(spark: SparkSession, root: str, out: str | None = None) ->
     return platform_service(arrival_messages_stream(spark, root), _out(spark, out, "platform-calls"))
 
 
+def append_log(rows: DataFrame, base: str, name: str) -> DataFrame:
+    """Stream rows into the table `name` under `base`; returns all that it holds."""
+    sinks.run(sinks.stream_to_parquet(rows, f"{base}/{name}", f"{base}/{name}-checkpoint"))
+    return sinks.read_appended(rows.sparkSession, f"{base}/{name}", rows.schema)
+
+
 def key_replacements(stream: DataFrame, base: str) -> DataFrame:
     """Log which message wrote which row key under `base`; returns how many messages replaced each key's first one.
 
@@ -147,9 +134,7 @@ def key_replacements(stream: DataFrame, base: str) -> DataFrame:
     place = ("topic", *R.TOPIC_POSITION[1:])
     decoded = R.decode_arrivals(R.topic_position(stream), keep=place)
     rows = R.vehicle_keyed_rows(decoded, keep=place).where("rowkey <> ''").select("rowkey", *place)
-    sinks.run(sinks.stream_to_parquet(rows, f"{base}/log", f"{base}/checkpoint"))
-    return stream.sparkSession.read.schema(rows.schema).parquet(f"{base}/log").distinct().groupBy("rowkey") \
-        .agg((F.count(F.lit(1)) - 1).alias("replacements"))
+    return append_log(rows, base, "log").distinct().groupBy("rowkey").agg((F.count(F.lit(1)) - 1).alias("replacements"))
 
 
 def keyed_store_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -157,6 +142,38 @@ def keyed_store_history(spark: SparkSession, root: str, out: str | None = None)
     return key_replacements(arrival_messages_stream(spark, root), _out(spark, out, "arrivals-history"))
 
 
+def train_journeys(stream: DataFrame, base: str) -> DataFrame:
+    """Log every word on a train's stops under `base`; returns the journeys they add up to."""
+    return trains.journeys(append_log(trains.stops(stream), base, "stops"))
+
+
+def vehicle_journeys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic; returns each train's journeys with its stops in order."""
+    return train_journeys(arrival_messages_stream(spark, root), _out(spark, out, "journeys"))
+
+
+def service_windows(stream: DataFrame, base: str) -> DataFrame:
+    """Log under `base` which trains are in service, and late messages apart; returns trains per quarter of an hour and line."""
+    seen = trains.sightings(stream)
+    append_log(trains.late_messages(seen), base, "late")
+    return trains.trains_in_service(append_log(trains.trains_seen(seen), base, "trains"))
+
+
+def trains_in_service(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic; returns how many trains ran on each line in every quarter of an hour."""
+    return service_windows(arrival_messages_stream(spark, root), _out(spark, out, "trains-in-service"))
+
+
+def prediction_errors(stream: DataFrame, base: str) -> DataFrame:
+    """Log every prediction under `base`; returns how far they were off by line and lead time."""
+    return trains.prediction_accuracy(append_log(trains.predictions(stream), base, "predictions"))
+
+
+def prediction_accuracy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the arrivals topic; returns how far arrival predictions were off by line and lead time."""
+    return prediction_errors(arrival_messages_stream(spark, root), _out(spark, out, "predictions"))
+
+
 def arrival_latency(spark: SparkSession, root: str) -> DataFrame:
     """How late arrival messages reached the landed topic, per station and line."""
     return R.arrival_latency(read_table(spark, root, "arrival_messages"))

@@ -1,9 +1,8 @@
-"""Stream sinks: CSV files, a keyed latest-wins table, per-batch counts, and a keyed scan.
+"""Stream sinks: CSV and Parquet files, a keyed table where the latest row wins, and per-batch counts.
 
 Every sink keeps its progress in a checkpoint folder, so a restarted query resumes
-where it stopped. The file sink's own commit log gives exactly-once files; the
-foreachBatch sinks are idempotent per batch id, so a batch replayed after a
-failure changes nothing.
+where it stopped. The file sink's own commit log gives exactly-once files, and a batch
+replayed by the counting sink overwrites its own folder.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from turnstile.functions.latest import latest_per_key
 from turnstile.sources.files import CSV, NULL_MARK
-from turnstile.streaming import keyed_store
-
 
 SINK_CSV = dict(CSV, nullValue=NULL_MARK)  # an empty field stays apart from NULL
 
@@ -48,32 +46,44 @@ def stream_to_csv(stream: DataFrame, path: str, checkpoint: str, available_now:
 
 def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to Parquet files; resumes from its checkpoint."""
-    writer = stream.writeStream.format("parquet").outputMode("append") \
-        .option("path", path).option("checkpointLocation", checkpoint)
+    """Append each micro-batch to Parquet files; resumes from its checkpoint.
+
+    A batch has its own folder, which a replay overwrites. Folders are named after the query as well, so a query with
+    a new checkpoint adds to the table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # the id that Spark gave the query when it made the checkpoint; restarts keep it
+        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        batch.write.mode("overwrite").parquet(f"{path}/{query_id}/{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
 
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that `stream_to_parquet` has written to `path`."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What a CSV sink has committed, read back with its header."""
     return spark.read.schema(schema).options(**SINK_CSV).option("header", True).option("multiLine", True).csv(path)
 
 
-def stream_upsert(stream: DataFrame, path: str, checkpoint: str, key: str = "rowkey",
-                  order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset"), buckets: int = 16,
-                  compact_after: int = 8, available_now: bool = True,
+def stream_upsert(stream: DataFrame, path: str, checkpoint: str, key: str = "rowkey", available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into the keyed table at `path`; the latest row per key wins.
+    """Append the rows of a keyed table; rows with a NULL or empty key are rejected.
 
-    Batches are numbered per checkpoint, so a query with a new checkpoint adds to the table.
+    Appending costs a batch its own size. Which row of a key is the latest is decided on reading, by columns that
+    say so, so neither repeats nor the order of batches matter. See `read_latest`.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # the id that Spark gave the query when it made the checkpoint; restarts keep it
-        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
-        keyed_store.upsert(batch, path, batch_id, key, order_by, buckets, compact_after, query_id)
+    return stream_to_parquet(stream.where(F.col(key) != ""), path, checkpoint, available_now, processing_time)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time)
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str = "rowkey",
+                order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset")) -> DataFrame:
+    """The keyed table at `path`: of each key the row that is greatest by `order_by`."""
+    return latest_per_key(read_appended(spark, path, schema), key, order_by).select(*schema.names)
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("count", T.LongType())])
@@ -100,16 +110,8 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{path}/batch=*").select("batch_id", "count")
 
 
-def scan_keyed(spark: SparkSession, path: str, schema: T.StructType, limit: int | None = None,
-               columns: Sequence[str] | None = None, key: str = "rowkey",
-               order_by: Sequence[str] = ("topic_timestamp", "topic_partition", "topic_offset")) -> DataFrame:
-    """The keyed table in row-key order (UTF-8 byte order), optionally the first `limit` rows,
-    with the table's full row count on every row."""
-    table = keyed_store.read_store(spark, path, schema, key, order_by)
-    if columns:
-        table = table.select(*columns)
+def scan_keyed(table: DataFrame, limit: int | None = None, key: str = "rowkey") -> DataFrame:
+    """A keyed table in key order (UTF-8 byte order), optionally its first `limit` rows, with its full row count on every row."""
     total = table.count()
-    ordered = table.orderBy(schema.fields[0].name)
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    return ordered.withColumn("total_rows", F.lit(total).cast("long"))
+    ordered = table.orderBy(key)
+    return (ordered if limit is None else ordered.limit(limit)).withColumn("total_rows", F.lit(total).cast("long"))

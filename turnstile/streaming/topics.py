@@ -1,40 +1,18 @@
 """Topics: publish keyed messages and subscribe to them.
 
-Kafka is the production transport. A file topic (Parquet folders with Kafka's
-message columns) stands in where no broker exists; it keeps Kafka's semantics
-that matter here: a key and value as UTF-8 bytes, a partition chosen by key, and
-offsets that rise in publish order.
+Kafka is the production transport. Where there is no broker, messages are plain files
+with Kafka's columns, read as a stream of files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions import dense_ids
 from turnstile.schemas import MESSAGE_SCHEMA
 
-NEXT_OFFSET = "_next_offset"
-
-
-def _next_offset(spark: SparkSession, path: str) -> int:
-    """The offset the next message gets: recorded by the last publish, else found by one scan."""
-    try:
-        recorded = spark.read.schema("next_offset long").json(f"{path}/{NEXT_OFFSET}").first()
-        if recorded is not None:
-            return recorded[0]
-    except AnalysisException:
-        pass
-    try:
-        top = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
-    except AnalysisException:
-        return 0
-    return 0 if top is None else top + 1
-
-
 def in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Give all messages of a key to one task, in order, since Kafka keeps the order in which a producer sends a key.
 
@@ -44,55 +22,41 @@ def in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def publish_messages(df: DataFrame, format: str = "kafka", topic: str = "arrivals", path: str | None = None,
-                     order_by: Sequence[str] = (), partitions: int = 1, **options) -> None:
-    """Write (key, value) messages to a topic.
+                     order_by: Sequence[str] = (), **options) -> None:
+    """Write messages with a `key` and a `value` to a topic, as UTF-8 bytes.
 
-    format='kafka' hands them to the Kafka sink (options carry the brokers), each key's in `order_by` order. A
-    file topic at `path` gets Kafka's columns: partition by key hash, offsets in
-    `order_by` order continuing after the topic's last offset, and the publish time.
-    The next offset is recorded in a hidden folder that topic readers skip, so a
-    publish never scans the topic; a file topic has one publisher at a time.
+    format='kafka' hands them to the Kafka sink (options carry the brokers), each key's in `order_by` order. Any
+    other format appends them to files at `path`. There the messages' order is what their `timestamp` and `offset`
+    say, which `df` must then have.
     """
-    msgs = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                     *[c for c in order_by if c not in ("key", "value")])
+    binary = [F.col(c).cast("binary").alias(c) for c in ("key", "value")]
     if format == "kafka":
-        in_key_order(msgs, order_by).select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
+        messages = df.select(*binary, *[c for c in order_by if c not in ("key", "value")])
+        in_key_order(messages, order_by).select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
         return
     if path is None:
-        raise ValueError("a file topic needs a path")
-    spark = df.sparkSession
-    start = _next_offset(spark, path)
-    numbered = dense_ids(msgs, list(order_by), "_seq") if order_by else \
-        msgs.withColumn("_seq", F.monotonically_increasing_id() + 1)
-    part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
-    out = numbered.select("key", "value", F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
-                          (F.col("_seq") - 1 + start).cast("long").alias("offset"),
-                          F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
-                          .alias("timestamp"))
-    out.write.mode("append").format(format).options(**options).save(path)
-    last = spark.read.schema(MESSAGE_SCHEMA).format(format).load(path).where(F.col("offset") >= start) \
-        .agg(F.max("offset")).first()[0]
-    spark.createDataFrame([(start if last is None else last + 1,)], "next_offset long").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/{NEXT_OFFSET}")
+        raise ValueError("messages in files need a path")
+    rows = df.select(*binary, F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset", "timestamp")
+    rows.write.mode("append").format(format).options(**options).save(path)
 
 
 def read_messages(spark: SparkSession, format: str = "kafka", starting: str = "latest", topic: str = "arrivals",
                   path: str | None = None, **options) -> DataFrame:
     """Subscribe to a topic as a stream of Kafka-shaped messages.
 
-    A file topic is always read from its earliest message; its options (such as
+    Files are always read from the earliest message; their options (such as
     maxFilesPerTrigger) pass through.
     """
     if format == "kafka":
         return spark.readStream.format("kafka").option("subscribe", topic) \
             .option("startingOffsets", starting).options(**options).load()
     if path is None:
-        raise ValueError("a file topic needs a path")
+        raise ValueError("messages in files need a path")
     if starting != "earliest":
-        raise ValueError("a file topic can only be read from the earliest message")
+        raise ValueError("files can only be read from the earliest message")
     return spark.readStream.schema(MESSAGE_SCHEMA).format(format).options(**options).load(path)
 
 
 def read_topic(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """A file topic's messages as a batch."""
+    """Messages in files, as a batch."""
     return spark.read.schema(MESSAGE_SCHEMA).format(format).load(path)
