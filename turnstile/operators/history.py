@@ -27,3 +27,22 @@ def station_history(stations: DataFrame, updates: DataFrame) -> DataFrame:
     last = F.lead(F.lit(True)).over(by_time).isNull()
     return starts.select(*[c for c in columns if c not in AUDIT_COLUMNS], F.col("updated_at").alias("valid_from"),
                          F.lead("updated_at").over(by_time).alias("valid_to"), last.alias("is_current"))
+
+
+def records_as_loaded(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every passenger record with its station's details as they stood when the record was loaded.
+
+    `versions` are those of `station_history`. A record meets the one version valid at its `created_at`, so changes
+    made later never alter its row. Its station columns are NULL where the station or the time is unknown, or
+    comes before the station's first version. Copies of a record count once.
+
+    The join key is the station; the validity range only picks among its versions. So a station with very many
+    records can be split over tasks, and no record is copied.
+    """
+    details = versions.select(F.col("station_id").alias("_station"), "station_name", "network_id", "is_active", "valid_from",
+                              "valid_to")
+    valid = ((F.col("station_id") == F.col("_station")) & F.col("created_at").isNotNull()
+             & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("created_at")))
+             & (F.col("valid_to").isNull() | (F.col("created_at") < F.col("valid_to"))))
+    return records.dropDuplicates(["entry_exit_id"]).join(details, valid, "left").select(
+        "entry_exit_id", "station_id", "date_id", "total_entry_exit", "station_name", "network_id", "is_active", "valid_from")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import analytics as A
-from turnstile.operators import forecast, history
+from turnstile.operators import forecast, history, network
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
 from turnstile.operators import views as V
@@ -224,3 +224,14 @@ def station_history(spark: SparkSession, root: str) -> DataFrame:
 def ridership_forecast(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Each station's expected passengers of `year`, from earlier years only, beside the recorded figure."""
     return forecast.ridership_forecast(read_star(spark, root), year)
+
+
+def records_as_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Every passenger record with its station's details as they stood when the record was loaded."""
+    star = read_star(spark, root)
+    return history.records_as_loaded(star.facts, history.station_history(star.stations, read_table(spark, root, "station_updates")))
+
+
+def fewest_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many changes of line a passenger needs from the largest interchange to every station."""
+    return network.fewest_changes(read_star(spark, root))

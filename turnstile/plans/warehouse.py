@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import analytics as A
 from turnstile.operators import model as M
+from turnstile.operators import percentiles
 from turnstile.operators import quality as Q
 from turnstile.operators import text as T
 from turnstile.operators import views as V
@@ -159,6 +160,13 @@ def warehouse_statistics(spark: SparkSession, root: str, database: str = "wareho
     return catalog.refresh_statistics(spark, database)
 
 
+def ridership_percentiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one summary per year, then answer every range of years from the summaries alone."""
+    target = _out(spark, out, "yearly-summaries")
+    percentiles.yearly_summaries(read_star(spark, root)).write.mode("overwrite").partitionBy("year").parquet(target)
+    return percentiles.range_percentiles(spark.read.schema("records long, summary binary, year int").parquet(target))
+
+
 def warehouse_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each table split into rows that satisfy the database rules and rows that don't; returns the counts."""
     return quarantine_counts(quarantine(read_star(spark, root).tables(), _out(spark, out, "quarantine")))
