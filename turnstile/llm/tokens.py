@@ -17,11 +17,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 from turnstile.llm.wordhash import span_hashes, text_buffer
 
 SLOTS = 1 << 20
 POOL_IDS = 1 << 23
+#: Characters of a part from which the ``tokenizers`` library encodes it: ``tiktoken`` gives up on very long white space.
+LONG_PART = 1 << 18
 BLANK = 0x20
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, signs, white space.
@@ -68,15 +71,23 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.encoding = load_encoding(path)
+        self.path = path
+        self.tokenizer: Tokenizer | None = None
         self.known = np.zeros(SLOTS, dtype=np.uint64)
         self.place = np.zeros(SLOTS, dtype=np.int64)
         self.size = np.zeros(SLOTS, dtype=np.int64)
         self.pool = np.zeros(POOL_IDS, dtype=np.uint32)
         self.used = 0
 
+    def _ids(self, part: str) -> list[int]:
+        if len(part) < LONG_PART:
+            return self.encoding.encode(part, allowed_special="all")
+        self.tokenizer = self.tokenizer or Tokenizer.from_file(self.path)
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
     def _add(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new parts into the pool; returns the place and number of ids of each."""
-        found = [self.encoding.encode(part, allowed_special="all") for part in parts]
+        found = [self._ids(part) for part in parts]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         start, self.used = self.used, self.used + int(size.sum())
         while self.used > len(self.pool):
