@@ -1,6 +1,8 @@
 """Benchmark passages, licences, toxicity, languages, page texts and the pipeline on small made-up rows."""
 
 import random
+import time
+from html.parser import HTMLParser
 
 import pytest
 
@@ -48,6 +50,13 @@ def test_contamination_matches_every_window(spark, set_size):
     assert all(sum(s.last - s.first for s in r.spans) == r.n_hit for r in found)
 
 
+def test_rows_are_dropped_not_ids(spark):
+    passage = prose(1, 30)
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    docs = documents(spark, [(1, passage), (1, "clean"), (None, passage), (None, "clean too"), (None, None)])
+    assert sorted(str(r.text) for r in drop_contaminated(docs, benchmark).collect()) == ["None", "clean", "clean too"]
+
+
 def test_contaminated_documents_are_dropped(spark):
     docs = documents(spark, [(1, prose(1, 50)), (2, "lead " + prose(2, 30)), (3, None)])
     benchmark = spark.createDataFrame([(1, prose(2, 12))], "item_id long, text string")
@@ -161,12 +170,92 @@ def test_names_made_from_headings_drop_nothing(page):
     assert main_text(page % body) == "Search\nMenu configuration\nLong text about menus.\nHow to comment."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p class=ad>Buy<p>Real text one<p>Real text two", "Real text one\nReal text two"),
+    ("<ul><li class=ad>Buy<li>One long item<li>Another long item</ul>", "One long item\nAnother long item"),
+    ("<table><tr class=promo><td>Buy<tr><td>First cell<td>Second cell</table>", "First cell\nSecond cell"),
+    ("<article><p class='ad'>Buy<div>Some text</div><dl><dt class=share>Share<dd>Meaning</dl></article>", "Some text\nMeaning"),
+    ("<h1>Title</h1><div><p>Long text of the page.</p><p>More long text.</p></div>", "Title\nLong text of the page.\nMore long text."),
+    ("<article><p>Text</p><div class='notice'>N</div><p class='cookie-notice'>C</p><div class='comment'>First!</div></article>", "Text"),
+    ("<article><table><tr><td><p>In a cell<td>Next</table><p>After</article>", "In a cell\nNext\nAfter"),
+])
+def test_elements_left_open_hide_nothing(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<li>item one", "<div>part ", "<p>text", "<b class=x>bold ", "</i>word ", "<div><p>a</div></b>"])
+def test_time_grows_with_the_page_only(piece):
+    """Twenty times the page takes far less than four hundred times as long."""
+    def seconds(count):
+        start = time.process_time()
+        text = main_text("<body>" + piece * count)
+        assert len(text) >= count
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 80 * max(0.01, seconds(2000))
+
+
+class Tree(HTMLParser):
+    """A plain parser of well-formed pages into nested lists."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.path = [["root", {}]]
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        self.path[-1].append([tag, dict(attrs)])
+        self.path.append(self.path[-1][-1])
+
+    def handle_endtag(self, tag):
+        self.path.pop()
+
+    def handle_data(self, data):
+        self.path[-1].append(data)
+
+
+def _article_blocks(node, inside=False):
+    tag, attrs, *children = node
+    if tag in ("nav", "aside", "form") or attrs.get("class") == "ad":
+        return
+    if inside and tag in ("p", "h1", "li"):
+        yield " ".join("".join(c if isinstance(c, str) else "".join(c[2:]) for c in children).split())
+        return
+    for child in children:
+        if not isinstance(child, str):
+            yield from _article_blocks(child, inside or tag == "article")
+
+
+def test_articles_equal_a_tree_based_extraction():
+    rng = random.Random(3)
+
+    def block():
+        kind = rng.choice(["p", "p", "p", "li", "ad", "nav", "div"])
+        text = prose(rng.random(), rng.randrange(1, 40)) + f" <i>{rng.randrange(99)}</i>\n end"
+        return {"li": f"<ul><li>{text}</li><li>{text}</li></ul>", "ad": f'<div class="ad"><p>{text}</p></div>',
+                "nav": f"<nav><p>{text}</p></nav>", "div": f"<div><p>{text}</p></div>"}.get(kind, f"<p>{text}</p>")
+
+    for _ in range(200):
+        page = (f"<html><body><nav><p>Home</p></nav><div>{block()}</div><article><h1>Title</h1>"
+                f"<p>{prose(rng.random(), 60)}</p>{''.join(block() for _ in range(rng.randrange(12)))}</article><aside><p>x</p></aside></body></html>")
+        assert main_text(page) == "\n".join(_article_blocks(Tree(page).path[0]))
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain"), (5, "<p")], "page int, html string")
     found = sorted((r[0], r[1], r[2]) for r in extract_text(pages, "html", "page").collect())
     assert found[:5] == [(1, "", 0), (1, "", 0), (2, "", 0), (3, "", 0), (4, "plain", 5)]
 
 
+def test_only_texts_in_chosen_languages_stay(spark):
+    rows = [(k, _speech(k, lang := "ab"[k % 2] * 2), lang) for k in range(300)]
+    rows += [(300, "Ελληνικό κείμενο για τον καιρό", None), (301, _speech(301, "aa"), None), (302, _speech(302, "bb"), None), (303, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_languages(docs).collect()} == {*range(300), 301, 302}
+    assert {r.doc_id for r in language.keep_languages(docs, ["bb"]).collect()} == {*range(1, 300, 2), 302}
+
+
 def test_texts_without_any_language_label_stay(spark, sf_dir):
     docs = documents(spark, [(1, "one text"), (2, "語"), (3, None), (4, "12 .!"), (5, ""), (5, "ß")])
     left = corpus_pipeline.keep_known_languages(spark, docs, sf_dir)

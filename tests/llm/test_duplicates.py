@@ -123,3 +123,10 @@ def test_components_of_paths_stars_and_loops(spark):
     found = {r.id: r.component for r in components(edges).collect()}
     expected = {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 150)} | {201: 201, 202: 201}
     assert found == expected
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    base = prose(5, 300)
+    docs = documents(spark, [(1, base), (5, base + " more"), (5, "another text"), (None, base + " end"), (None, "x"), (3, None)])
+    left = sorted((str(r.doc_id), str(r.text)) for r in drop_near_duplicates(docs).collect())
+    assert left == sorted([("1", base), ("5", "another text"), ("None", "x"), ("3", "None")])

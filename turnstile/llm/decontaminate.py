@@ -60,6 +60,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     number of words), words counted from 0, overlapping ones merged. ``items`` are sorted as strings.
     Rows that repeat an id and a text get the same result each. Other columns are ignored.
     """
+    return _marked(docs, benchmark, id_col, text_col, item_col, item_text_col, window, set_size).drop("digest")
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id",
+            item_text_col: str = "text", window: int = WINDOW_WORDS, set_size: int = SET_SIZE) -> DataFrame:
+    """``contamination`` with a ``digest`` of each row's text."""
     ensure_checkpoint_dir(docs.sparkSession)
     passages = _benchmark_windows(benchmark, item_col, item_text_col, window).checkpoint()
     spans = [r.span for r in passages.select("span").distinct().orderBy("span").collect()]  # 1 to window
@@ -99,15 +105,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit_digest"))
     spans = F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>"))
     return passes[0].join(found, same, "left").select(
-        F.col("id").alias(id_col), "n_words", spans.alias("spans"),
+        F.col("id").alias(id_col), "digest", "n_words", spans.alias("spans"),
         F.aggregate(spans, F.lit(0).cast("long"), lambda total, x: total + x["last"] - x["first"]).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark passage. Ids must identify rows."""
-    hit = contamination(docs, benchmark, id_col, text_col).where(F.col("n_hit") > 0).select(id_col)
-    return docs.join(hit, id_col, "left_anti").select(docs.columns)
+    """``docs`` without those that hold a benchmark passage. Rows are told apart by id and text, so ids may repeat or be null."""
+    hit = (_marked(docs, benchmark, id_col, text_col).where(F.col("n_hit") > 0)
+           .select(F.col(id_col).alias("hit_id"), F.col("digest").alias("hit_digest")))
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
+    rows = docs.select(row, F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    return rows.join(hit, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit_digest")), "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

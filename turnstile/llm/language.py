@@ -9,6 +9,7 @@ a single matrix product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ LANDMARKS = 128
 RIDGE = 0.1
 BATCH_ROWS = 64
 UNDETERMINED = "und"
+#: Regression value of the best language from which a text counts as written in it: 1 is typical, other languages reach 0.27.
+LEAST_FIT = 0.3
 
 
 def _letters() -> np.ndarray:
@@ -121,47 +124,50 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, landmarks: int = LANDM
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, *keep: str, text_col: str = "text") -> DataFrame:
-    """Columns ``keep`` of every row, its language ``lang_pred`` and a ``score`` from 0 to 1.
+    """Columns ``keep`` of every row, its language ``lang_pred``, a ``score`` from 0 to 1 and how well the language ``fits``.
 
     The whole text is read. A null text and one without any letter are ``und`` with score 0, as is every
-    text when there is no model. The score is the best language's share of all positive values.
+    text when there is no model. The score is the best language's share of all positive values, ``fits`` its own value.
     """
     kept = docs.select(*keep).schema.fields
-    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("fits", T.DoubleType())])
     source = "_text"
 
     def start():
-        def label(texts: pa.Array) -> tuple[list[str], list[float]]:
+        def label(texts: pa.Array) -> tuple[list[str], list[float], list[float]]:
             if model is None:
-                return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+                return [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
             values = np.clip(model.scores(spectra(texts)), 0, None)
             best, total = values.argmax(axis=1), values.sum(axis=1)
             shares = values.max(axis=1) / np.where(total > 0, total, 1)
             lettered = [text is not None and any(map(str.isalpha, text)) for text in texts.to_pylist()]
             return ([model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, lettered)],
-                    [float(s) if ok else 0.0 for s, ok in zip(shares, lettered)])
+                    [float(s) if ok else 0.0 for s, ok in zip(shares, lettered)],
+                    [float(v) if ok else 0.0 for v, ok in zip(values.max(axis=1), lettered)])
 
         def columns(part: pa.RecordBatch) -> list:
             found = [label(part.column(source).slice(k, BATCH_ROWS)) for k in range(0, part.num_rows, BATCH_ROWS)]
-            return [*(part.column(k) for k in range(len(kept))), [x for a, _ in found for x in a],
-                    [x for _, b in found for x in b]]
+            return [*(part.column(k) for k in range(len(kept))), *([x for some in column for x in some] for column in zip(*found))]
         return columns
 
     return map_texts(docs.select(*keep, F.col(text_col).cast("string").alias(source)), source, schema, start)
 
 
-def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose language comes out as ``und``; the model is learned from ``lang_col``.
+def keep_languages(docs: DataFrame, languages: Sequence[str] | None = None, id_col: str = "doc_id", text_col: str = "text",
+                   lang_col: str = "lang", least_fit: float = LEAST_FIT) -> DataFrame:
+    """``docs`` written in one of ``languages``, by default any that ``lang_col`` has; the model is learned from that column.
 
-    Where no text has a language to learn from, all texts with a letter stay.
+    Texts go that the model finds to be in another language, or that fit none of those it knows: null texts, those
+    without a letter, and foreign ones. Where no text has a language to learn from, all texts with a letter stay.
     """
     model = train(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
     if model is None:
         return docs.where(F.col(text_col).cast("string").rlike(r"\p{L}"))
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
-    predicted = predict(docs.select(row, F.col(text_col).alias("text")), model, "row")
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    predicted = predict(docs.select(row, F.col(text_col).alias("text")), model, "row").where(F.col("fits") >= least_fit)
+    wanted = model.languages if languages is None else list(languages)
+    return predicted.where(F.col("lang_pred").isin(wanted)).select("row.*")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

@@ -251,9 +251,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id. Ids must identify rows."""
-    dropped = near_duplicates(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each class, that with the smallest id.
+
+    Rows are told apart by id and text, so ids may repeat or be null. Rows that repeat both stay or go together.
+    """
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")  # its columns can have any name
+    rows = docs.select(row, F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("place"), F.col(text_col).alias("text"))
+    classes = near_duplicates(rows.select("place", "text"), "place").where("n_links > 0").select("place", "class_id").distinct().checkpoint()
+    members = classes.join(rows.select("place", "id"), "place")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "place"))["place"].alias("place"))
+    dropped = classes.join(first, ["class_id", "place"], "left_anti").select("place")
+    return rows.join(dropped, "place", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
