@@ -13,8 +13,8 @@ from turnstile.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter."""
-    return language.keep_identified(docs)
+    """Drop documents that are in none of the languages the corpus is labelled with, and those without a letter."""
+    return language.keep_languages(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
