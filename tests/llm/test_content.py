@@ -103,6 +103,20 @@ def test_no_license_expression(text):
     assert evaluate(text) is None
 
 
+@pytest.mark.parametrize("expression, names", [
+    ("MIT and the above copyright notice", {"mit"}), ("MIT and (see below)", {"mit"}), ("MIT or apache-2.0 at your choice", {"mit", "apache-2.0"}),
+    ("GPL-2.0 with Classpath-exception-2.0", {"gpl-2.0"}), ("Own-1.0 AND Other-2.0", {"own-1.0", "other-2.0"}), ("(MIT", {"mit"})])
+def test_prose_after_a_licence_adds_no_label(expression, names):
+    assert evaluate(expression).licenses == names
+
+
+def test_a_text_full_of_licence_names(spark):
+    start = time.perf_counter()
+    found = license_mentions(documents(spark, [(1, "so the MIT license, " * 100_000)])).first()
+    assert found.n_words == 400_000 and [m.word for m in found.mentions] == list(range(2, 400_000, 4))
+    assert time.perf_counter() - start < 60
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up insults stand for toxic words."""
     rng = random.Random(1)

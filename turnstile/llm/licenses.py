@@ -11,6 +11,7 @@ import re
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,10 @@ def _apply(operator: str, left: Terms, right: Terms) -> Terms:
 
 
 def evaluate(expression: str) -> Terms | None:
-    """Value of the licence expression a string starts with; prose after it is ignored. None if there is none."""
+    """Value of the licence expression a string starts with; prose after it is ignored. None if there is none.
+
+    Prose has its own "and", "or" and "with". So after one in small letters only known licences and exceptions count.
+    """
     values: list[Terms] = []
     operators: list[str] = []
 
@@ -92,26 +96,29 @@ def evaluate(expression: str) -> Terms | None:
             right, left = values.pop(), values.pop()
             values.append(_apply(operators.pop(), left, right))
 
-    wants_value = True
-    for match in re.finditer(r"[()]|[a-z0-9][a-z0-9.+-]*|[^\sa-z0-9()]", expression.lower()):
-        token = match.group()
+    wants_value, prose = True, False
+    for match in re.finditer(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*|[^\sA-Za-z0-9()]", expression):
+        written = match.group()
+        token = written.lower()
         if wants_value and token == "(":
             operators.append(token)
         elif wants_value and token[0].isalnum() and token not in PRECEDENCE:
             name = token.rstrip(".-")
+            if prose and demand_of(name) is None and "exception" not in name:
+                break
             values.append(Terms(frozenset([name]), demand_of(name)))
             wants_value = False
         elif not wants_value and token in PRECEDENCE:
             reduce_while(PRECEDENCE[token])
             operators.append(token)
-            wants_value = True
+            wants_value, prose = True, written == token
         elif not wants_value and token == ")" and "(" in operators:
             reduce_while(0)
             operators.pop()
         else:
             break
-    if wants_value and operators and operators[-1] != "(":
-        operators.pop()  # prose such as "MIT and ..." cut short
+    while wants_value and operators and operators.pop() == "(":  # prose such as "MIT and (see below)"
+        pass
     operators = [o for o in operators if o != "("]
     if len(values) != len(operators) + 1:
         return None
@@ -165,9 +172,12 @@ def license_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         def scan(raw: bytes) -> tuple:
             found = raw.translate(to_words).split()
             line = f" {b' '.join(found).decode('latin-1')} "  # phrases are ASCII; one byte, one character
-            mentions = [(line.count(" ", 0, end - size), kind, label) for end, (size, kind, label) in automaton.iter(line)]
-            if not mentions:
+            places = list(automaton.iter(line))
+            if not places:
                 return len(found), [], [], [], None, 0.0
+            blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), dtype=np.uint8) == 0x20)
+            first = np.searchsorted(blanks, [end - size for end, (size, *_) in places]).tolist()
+            mentions = [(word, kind, label) for word, (_, (_, kind, label)) in zip(first, places)]
             expressions = expressions_after_tags(raw.decode()) if any(kind == "tag" for _, kind, _ in mentions) else []
             terms = [t for t in map(evaluate, expressions) if t]
             labels = {label for _, kind, label in mentions if kind != "tag"}
