@@ -63,6 +63,17 @@ def test_all_mentions_of_a_name_get_one_surrogate(spark):
     assert found[5].text.endswith(" bus, the last")
 
 
+def test_numbers_that_tell_nothing_stay_and_whole_names_go(spark):
+    """Names and numbers are made up."""
+    plain = ("On 2020-01-15, 15.01.2020 or 2020-01-15 10:30 it was 3.14159265 in 2018 2019 2020 and 1998-2004; "
+             "see how-to-install-python-3-on-linux and part_2_of_the_long_report.")
+    rows = [(1, plain), (2, "Dr. Anna Maria Weber called 020 7946 0123 with 550e8400-e29b-41d4-a716-446655440000")]
+    found = {r.doc_id: r for r in replace_personal_data(documents(spark, rows), "key").collect()}
+    assert found[1].text == plain and found[1].kinds == []
+    assert found[2].kinds == ["name", "number", "key"]
+    assert not any(word in found[2].text for word in ("Anna", "Maria", "Weber", "7946", "550e8400"))
+
+
 def test_values_are_replaced_alike_everywhere(spark):
     rows = [(1, "write to ann.b@mail.example.org, or call +44 20 7946 0000."), (2, "ANN.B@mail.example.org password=a9ce33"),
             (3, None), (4, ""), (5, "Nothing here in 2020.")]

@@ -42,8 +42,19 @@ ENTITIES = re.compile(rf"""
   | (?P<key>\b(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{{20,}}\b)
   | (?P<ip>\b\d{{1,3}}(?:\.\d{{1,3}}){{3}}\b)
   | (?P<number>(?<![\w.])(?:\+|\()?\d(?:[\ ().-]{{0,2}}\d){{6,18}}(?!\w))
-  | \b(?:Mr|Mrs|Ms|Miss|Dr)\.?\ (?P<name>{NAME_WORD}(?:\ (?![{LOWER}]|[A-Z]\b(?!['’-])){NAME_WORD})?)
+  | \b(?:Mr|Mrs|Ms|Miss|Dr)\.?\ (?P<name>{NAME_WORD}(?:\ (?![{LOWER}]|[A-Z]\b(?!['’-])){NAME_WORD}){{0,3}})
 """, re.VERBOSE)
+#: Numbers and keys by their form that tell nothing about a person: dates, decimal numbers, lists of years, and names of
+#: pages or files made of whole words and numbers.
+HARMLESS = {
+    "number": re.compile(r"""
+        \d{4}([-.])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])(?:\ \d\d?)?
+      | (?:0?[1-9]|[12]\d|3[01])([-.])(?:0?[1-9]|[12]\d|3[01])\2(?:19|20)\d\d
+      | \d+\.\d+
+      | \(?(?:1[5-9]|20)\d\d(?:[\ -]{1,2}(?:1[5-9]|20)\d\d)+\)?
+    """, re.VERBOSE),
+    "key": re.compile(r"(?:[a-z]+|\d{1,4})(?:[-_]+(?:[a-z]+|\d{1,4}))+"),
+}
 NAME_BREAK = re.compile(r"([ '’-])")
 #: Scripts that write words without blanks between them, or endings right after a name.
 JOINED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]{2}")
@@ -162,7 +173,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         def clean(text: str | None) -> tuple[str | None, list[str]]:
             kinds, pieces, at = [], [], 0
             found = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text or "")]
-            found = [(begin, end, kind, surrogate(kind, text[begin:end], secret)) for begin, end, kind in found]
+            found = [(begin, end, kind, surrogate(kind, text[begin:end], secret)) for begin, end, kind in found
+                     if kind not in HARMLESS or not HARMLESS[kind].fullmatch(text, begin, end)]
             if names := [text[begin:end] for begin, end, kind, _ in found if kind == "name"]:
                 starts = [begin for begin, *_ in found]
                 more = [(begin, end, "name", made) for begin, end, made in _mentions(text, names, secret)
