@@ -80,6 +80,14 @@ def test_append_goes_on_from_the_recorded_mark(spark, tmp_out):
     assert spark.read.parquet(f"{tmp_out}/t").count() == 7
 
 
+def test_append_after_a_stop_between_data_and_mark_repeats_nothing(spark, tmp_out):
+    import_append(spark.range(10), f"{tmp_out}/t", "id", 4)
+    spark.createDataFrame([("id", "4")], "check_column string, last_value string").coalesce(1) \
+        .write.mode("overwrite").json(f"{tmp_out}/t/_incremental_state")  # as it was before the mark moved on
+    added, mark = import_append(spark.range(12), f"{tmp_out}/t", "id")
+    assert mark == 11 and sorted(r.id for r in spark.read.parquet(f"{tmp_out}/t").collect()) == [5, 6, 7, 8, 9, 10, 11]
+
+
 def test_no_words(spark):
     assert tuple(word_summary(spark.createDataFrame([(None,)], "text string")).first()) == (0, 0, None, None)
 
