@@ -124,14 +124,14 @@ def boundaries(sample: Sequence[str], buckets: int) -> list[bytes]:
 def _sampled_boundaries(texts: DataFrame, buckets: int) -> tuple[list[bytes], set[bytes]]:
     """Boundaries between buckets, and long prefixes that more than a bucket's share of different texts have.
 
-    The sample has a bounded number of rows, the first by a hash of their ids. It only decides which task compares a text.
+    The sample has about a given number of rows, chosen by a hash. It only decides which task compares a text.
     """
     rows = min(LARGEST_SAMPLE, SAMPLE_PER_BUCKET * buckets)
+    chosen = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(max(1, texts.count() // rows))) == 0)
     crowd = 2 * max(2, rows // buckets)
 
     def prefixes(text: Column) -> list[str]:
-        found = texts.select(F.xxhash64("id").alias("place"), text.alias("prefix"), F.xxhash64("text").alias("content"))
-        return [prefix for prefix, _ in {(r.prefix, r.content) for r in found.orderBy("place", "content").limit(rows).collect()}]
+        return [r.prefix for r in chosen.select(text.alias("prefix"), F.xxhash64("text").alias("content")).distinct().collect()]
 
     def crowded(found: list[str], length: int) -> list[str]:
         return [prefix for prefix, count in Counter(found).items() if count > crowd and len(prefix) == length]
