@@ -34,8 +34,8 @@ def _contamination(rows, items):
     return found
 
 
-@pytest.mark.parametrize("set_size", [7, 50_000])
-def test_contamination_matches_every_window(spark, set_size):
+@pytest.mark.parametrize("broadcast_blocks", [7, 50_000])
+def test_contamination_matches_every_window(spark, broadcast_blocks):
     items = [(k, prose(k, 40)) for k in range(5)] + [(5, "three Short words"), (6, "solo"), (7, None), (8, "- -"),
                                                     (9, prose(9, 9)), (10, prose(1, 40))]
     rows = [(k, prose(k + 50, 80)) for k in range(10)]
@@ -45,11 +45,18 @@ def test_contamination_matches_every_window(spark, set_size):
         rows.append((100 + k, " ".join([prose(k, k), ", ".join(words[start:start + 8 + k % 4]), prose(k + 70, 20)])))
     rows += [(200, None), (201, ""), (202, "SOLO"), (203, "three; short\nwords three short"), (204, prose(9, 9)), (204, prose(9, 9))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = contamination(documents(spark, rows), benchmark, set_size=set_size).collect()
+    found = contamination(documents(spark, rows), benchmark, broadcast_blocks=broadcast_blocks).collect()
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == sorted(_contamination(rows, items))
     assert all(sum(s.last - s.first for s in r.spans) == r.n_hit for r in found)
 
 
+def test_many_passages_in_one_document(spark):
+    items = [(k, prose(k, 30)) for k in range(3000)]
+    rows = [(1, " + ".join(f"own{k} {text}" for k, text in items)), (2, "clean")]
+    found = contamination(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, len(r.spans), r.n_hit, len(r["items"])) for r in found) == [(1, 3000, 90_000, 3000), (2, 0, 0, 0)]
+
+
 def test_rows_are_dropped_not_ids(spark):
     passage = prose(1, 30)
     benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")

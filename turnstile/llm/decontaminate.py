@@ -2,25 +2,25 @@
 
 A passage is any window of ten consecutive words of a benchmark item. Every stretch of ten document words
 holds one whole block of five words that starts at a multiple of five. So documents are first cut into
-such blocks, a fifth as many as there are windows, and each is looked up in the set of the benchmark's
+such blocks, a fifth as many as there are windows, and each is looked up in a table of the benchmark's
 five-word sequences. Only windows around a block that was found are then compared word for word.
 
-The set travels with the plan, in portions of a fixed size; a benchmark that needs more than one portion
-takes one pass over the documents for each. Everything runs in built-in functions.
+The documents are read once, whatever the benchmark's size. Its table is sent to every task if it is small
+enough, else both sides are shuffled. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.textnorm import words
 from turnstile.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 10
-SET_SIZE = 50_000
+BROADCAST_BLOCKS = 2_000_000
 
 
 def _benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -38,21 +38,71 @@ def _block(span: int) -> int:
     return (span + 1) // 2
 
 
-def _windows_near_blocks(span: int, blocks: list[int]) -> Column:
-    """Windows of ``span`` words around the document blocks whose hash is in ``blocks``, as (start, span, window)."""
-    size = _block(span)
+def _benchmark_blocks(passages: DataFrame, spans: list[int]) -> DataFrame:
+    """Hash of each sequence of words that a document block can equal, and the ``spans`` of the windows it is from."""
+    def of_span(span: int) -> DataFrame:
+        size = _block(span)
+        starts = F.sequence(F.lit(1), F.lit(span - size + 1))
+        return passages.where(F.col("span") == span).select(
+            "span", F.explode_outer(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, size)))).alias("block"))
+
+    return reduce(DataFrame.union, map(of_span, spans)).groupBy("block").agg(F.collect_set("span").alias("spans"))
+
+
+def _document_blocks(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Blocks of each text: hash ``block``, first word ``at``, and ``near``, its words with those around from ``low`` on.
+
+    ``near`` holds every window that the block can be in, so later steps don't need the text. One more
+    row for each text has ``at`` 0.
+    """
     n = F.size("words")
-    starts = F.when(n >= span, F.sequence(F.lit(1), n - size + 1, F.lit(size))).otherwise(F.array().cast("array<int>"))
-    found = F.filter(starts, lambda at: F.xxhash64(F.slice("words", at, size)).isin(blocks))
-    near = F.flatten(F.transform(found, lambda at: F.filter(
-        F.sequence(at - (span - size), at), lambda start: (start >= 1) & (start <= n - span + 1))))
-    return F.transform(F.array_distinct(near), lambda start: F.struct(
-        start.alias("start"), F.lit(span).alias("span"), F.array_join(F.slice("words", start, span), " ").alias("window")))
+
+    def blocks(size: int) -> Column:
+        def block(at: Column) -> Column:
+            low = F.greatest(at - size, F.lit(1))
+            return F.struct(F.xxhash64(F.slice("words", at, size)).alias("block"), at.alias("at"), F.lit(size).alias("size"),
+                            low.alias("low"), F.array_join(F.slice("words", low, at + 2 * size - low), " ").alias("near"))
+        starts = F.when(n >= size, F.sequence(F.lit(1), n - size + 1, F.lit(size))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, block)
+
+    text = F.array(F.struct(F.xxhash64("id", "digest").alias("block"), F.lit(0).alias("at"), F.lit(0).alias("size"),
+                            F.lit(0).alias("low"), F.lit("").alias("near")))
+    # the outer form, as the plain one would build all blocks a second time to look for texts without any
+    return texts.select("id", "digest", n.cast("long").alias("n_words"), F.inline_outer(F.concat(text, *map(blocks, sizes))))
+
+
+def _windows(found: DataFrame) -> DataFrame:
+    """Windows around the blocks that were found: ``start`` from 1, ``span`` and the words as ``window``."""
+    near = F.split("near", " ")
+
+    def of_span(span: Column) -> Column:
+        first = F.greatest(F.col("at") - span + F.col("size"), F.lit(1))
+        last = F.least(F.col("at"), F.col("low") + F.size(near) - span)
+        starts = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda start: F.struct(
+            start.alias("start"), span.alias("span"),
+            F.array_join(F.slice(near, start - F.col("low") + 1, span), " ").alias("window")))
+
+    return found.select("id", "digest", F.inline_outer(F.flatten(F.transform("spans", of_span)))).where("start > 0").distinct()
+
+
+def _merged(hits: DataFrame) -> DataFrame:
+    """``spans`` of each text, (first word, number of words) from word 0, with overlapping and adjoining ones merged."""
+    before = Window.partitionBy("id", "digest").orderBy("first", "last")
+    reached = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.sum(F.when(F.col("first") <= F.col("reached"), 0).otherwise(1)).over(
+        before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranges = hits.select("id", "digest", (F.col("start") - 1).alias("first"), (F.col("start") - 1 + F.col("span")).alias("last"))
+    joined = (ranges.withColumn("reached", reached).withColumn("stretch", stretch)
+              .groupBy("id", "digest", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    return joined.groupBy("id", "digest").agg(
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"),
+        F.sum(F.col("last") - F.col("first")).alias("n_hit"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
-                  set_size: int = SET_SIZE) -> DataFrame:
+                  broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """One row per document: ``n_words``, ``spans`` found, ``n_hit`` words inside them, and the ``items`` they are from.
 
     Words are compared after lower-casing A-Z. An item of fewer than ``window`` words counts as one
@@ -60,53 +110,39 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     number of words), words counted from 0, overlapping ones merged. ``items`` are sorted as strings.
     Rows that repeat an id and a text get the same result each. Other columns are ignored.
     """
-    return _marked(docs, benchmark, id_col, text_col, item_col, item_text_col, window, set_size).drop("digest")
+    return _marked(docs, benchmark, id_col, text_col, item_col, item_text_col, window, broadcast_blocks).drop("digest")
 
 
 def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id",
-            item_text_col: str = "text", window: int = WINDOW_WORDS, set_size: int = SET_SIZE) -> DataFrame:
+            item_text_col: str = "text", window: int = WINDOW_WORDS, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
     """``contamination`` with a ``digest`` of each row's text."""
     ensure_checkpoint_dir(docs.sparkSession)
     passages = _benchmark_windows(benchmark, item_col, item_text_col, window).checkpoint()
     spans = [r.span for r in passages.select("span").distinct().orderBy("span").collect()]  # 1 to window
-    wanted = []
-    for span in spans:
-        size = _block(span)
-        offsets = F.sequence(F.lit(1), F.lit(span - size + 1))
-        blocks = passages.where(F.col("span") == span).select(F.explode(F.transform(
-            offsets, lambda at: F.xxhash64(F.slice("words", at, F.lit(size))))).alias("block")).distinct()
-        hashes = sorted(r.block for r in blocks.toLocalIterator())
-        wanted += [(span, hashes[k:k + set_size]) for k in range(0, len(hashes), set_size)]
-
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), words(F.col(text_col)).alias("words"))
-    nothing = F.array().cast("array<struct<start:int,span:int,window:string>>")
-    portions = [[]]
-    for span, blocks in wanted:
-        if sum(len(b) for _, b in portions[-1]) + len(blocks) > set_size:
-            portions.append([])
-        portions[-1].append((span, blocks))
-    passes = [texts.select("id", "digest", F.size("words").cast("long").alias("n_words"), F.concat(
-        nothing, *[_windows_near_blocks(span, blocks) for span, blocks in portion]).alias("near")).checkpoint()
-        for portion in portions]
-
-    near = reduce(DataFrame.union, passes).select("id", "digest", F.explode("near").alias("at")).select("id", "digest", "at.*")
-    hits = near.distinct().join(passages.select("span", "window", "item").distinct(), ["span", "window"])
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct(F.col("start") - 1, F.col("start") - 1 + F.col("span")))),
-        F.array().cast("array<struct<first:int,last:int>>"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["last"] >= x["col1"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["first"].alias("first"),
-                F.greatest(F.element_at(done, -1)["last"], x["col2"]).alias("last"))))
-        ).otherwise(F.concat(done, F.array(F.struct(x["col1"].alias("first"), x["col2"].alias("last"))))))
-    found = (hits.groupBy(F.col("id").alias("hit_id"), F.col("digest").alias("hit_digest"))
-             .agg(merged.alias("spans"), F.array_sort(F.collect_set("item")).alias("items")))
-    same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit_digest"))
-    spans = F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>"))
-    return passes[0].join(found, same, "left").select(
-        F.col("id").alias(id_col), "digest", "n_words", spans.alias("spans"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda total, x: total + x["last"] - x["first"]).alias("n_hit"),
+    none = F.array().cast("array<int>")
+    if spans:
+        wanted = _benchmark_blocks(passages, spans).checkpoint()
+        small = wanted.count() <= broadcast_blocks
+        blocks = _document_blocks(texts, sorted({_block(span) for span in spans}))
+        found = blocks.join(F.broadcast(wanted) if small else wanted, "block", "left").where("at = 0 or spans is not null")
+    else:
+        found = _document_blocks(texts, []).withColumn("spans", none)
+    found = found.checkpoint()
+
+    near = _windows(found.where("at > 0"))
+    hits = near.join(passages.select("window").distinct(), "window", "left_semi").checkpoint()
+    items = (hits.select("id", "digest", "window").distinct().join(passages.select("window", "item").distinct(), "window")
+             .groupBy("id", "digest").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    rows = found.where("at = 0").select("id", "digest", "n_words")
+    for part in (_merged(hits), items):
+        part = part.withColumnsRenamed({"id": "hit_id", "digest": "hit_digest"})
+        same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit_digest"))
+        rows = rows.join(part, same, "left").drop("hit_id", "hit_digest")
+    return rows.select(
+        F.col("id").alias(id_col), "digest", "n_words",
+        F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
