@@ -30,3 +30,10 @@ def test_fact_is_combined_before_it_meets_the_stations(spark, sf_dir):
     from turnstile.plans import reports
     plan = physical(reports.top_stations(spark, sf_dir))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_all_rules_of_a_table_share_one_scan_of_it(spark, sf_dir):
+    from turnstile.plans import reports
+    scans = [line for line in physical(reports.constraint_violations(spark, sf_dir)).splitlines() if "FileScan" in line]
+    assert sum("fact_passenger_entry_exit" in line for line in scans) == 1
+    assert sum("fact_station_lines" in line for line in scans) == 1
