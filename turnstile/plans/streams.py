@@ -36,9 +36,10 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def arrival_messages_stream(spark: SparkSession, root: str, **options) -> DataFrame:
-    """The landed arrivals topic, subscribed from its earliest message."""
-    return topics.read_messages(spark, format="parquet", starting="earliest", path=root,
-                                pathGlobFilter="arrival_messages.parquet", **options)
+    """The landed arrivals topic, one file or a folder of files, subscribed from its earliest message."""
+    # A pattern, since a stream takes a path without one for a folder.
+    return topics.read_messages(spark, format="parquet", starting="earliest", path=f"{root}/arrival_messages.parque[t]",
+                                **options)
 
 
 def publish_responses(spark: SparkSession, responses: DataFrame, topic_path: str) -> None:
