@@ -36,6 +36,7 @@ CASES = {
     "arrivals_to_files": (["id", "expectedArrival"], [("a", written(10)), ("a", written(12)), ("b", written(15))]),
     "arrivals_to_keyed_store": (["rowkey", "arrival"], [(A, written(12)), (B, written(15))]),
     "consumer_keyed_cells": (["rowkey", "expectedArrival"], [(f"A_L_in_{written(0)}", written(12)), (f"B_L_in_{written(1)}", written(15))]),
+    "keyed_store_history": (["rowkey", "replacements"], [(A, 1), (B, 0)]),
 }
 
 
