@@ -37,6 +37,7 @@ CASES = {
     "arrivals_to_keyed_store": (["rowkey", "arrival"], [(A, written(12)), (B, written(15))]),
     "consumer_keyed_cells": (["rowkey", "expectedArrival"], [(f"A_L_in_{written(0)}", written(12)), (f"B_L_in_{written(1)}", written(15))]),
     "keyed_store_history": (["rowkey", "replacements"], [(A, 1), (B, 0)]),
+    "keyed_store_scan": (["rowkey", "arrival", "total_rows"], [(A, written(12), 2), (B, written(15), 2)]),
     "trains_in_service": (["window_start", "line", "trains"], [(HOUR, "L", 1)]),
 }
 
