@@ -38,6 +38,7 @@ CASES = {
     "consumer_keyed_cells": (["rowkey", "expectedArrival"], [(f"A_L_in_{written(0)}", written(12)), (f"B_L_in_{written(1)}", written(15))]),
     "keyed_store_history": (["rowkey", "replacements"], [(A, 1), (B, 0)]),
     "keyed_store_scan": (["rowkey", "arrival", "total_rows"], [(A, written(12), 2), (B, written(15), 2)]),
+    "prediction_accuracy": (["line", "lead_minutes", "predictions", "average_error_seconds"], [("L", 10, 1, -120.0)]),
     "trains_in_service": (["window_start", "line", "trains"], [(HOUR, "L", 1)]),
 }
 
