@@ -40,6 +40,7 @@ CASES = {
     "keyed_store_scan": (["rowkey", "arrival", "total_rows"], [(A, written(12), 2), (B, written(15), 2)]),
     "prediction_accuracy": (["line", "lead_minutes", "predictions", "average_error_seconds"], [("L", 10, 1, -120.0)]),
     "service_frequency": (["service_hour", "station", "trains"], [(HOUR, "A", 1), (HOUR, "B", 1)]),
+    "stream_batch_counts": (["batch_id", "count"], [(0, 3)]),
     "trains_in_service": (["window_start", "line", "trains"], [(HOUR, "L", 1)]),
 }
 
