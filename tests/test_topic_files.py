@@ -42,6 +42,7 @@ CASES = {
     "service_frequency": (["service_hour", "station", "trains"], [(HOUR, "A", 1), (HOUR, "B", 1)]),
     "stream_batch_counts": (["batch_id", "count"], [(0, 3)]),
     "trains_in_service": (["window_start", "line", "trains"], [(HOUR, "L", 1)]),
+    "vehicle_journeys": (["stop_number", "station", "arrival", "running_seconds"], [(1, "A", at(12), None), (2, "B", at(15), 180)]),
 }
 
 
